@@ -11,7 +11,10 @@ distributed job, not a script runner:
    two-level prefix scan: a grouped aggregate per block of lines, a window
    over blocks per file, and a window within each block.  No window ever
    holds more than one block of lines, so a file holding a third of all
-   lines is still spread over many tasks.
+   lines is still spread over many tasks.  Every window frame is a running
+   one (from the partition's start to the current row, in ascending or
+   descending line order): Spark computes those in one pass, whereas a
+   frame that runs to the partition's end is recomputed for every row.
 3. ``parse_tuples`` tokenises each tuple line with an anchored, possessive
    regular expression and decodes the literals with built-in string
    functions; everything stays inside the JVM.
@@ -102,9 +105,10 @@ def scan_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         F.max("_hdr").alias("_bh"), F.max("_t").alias("_bt"),
         F.min("_t").alias("_bt_first"), F.min("_hl").alias("_bh_first"),
     )
-    by_block = Window.partitionBy("dump_file").orderBy("_blk")
-    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_block.rowsBetween(1, Window.unboundedFollowing)
+    start = Window.unboundedPreceding
+    by_block = Window.partitionBy("dump_file")
+    before = by_block.orderBy("_blk").rowsBetween(start, -1)
+    after = by_block.orderBy(F.desc("_blk")).rowsBetween(start, -1)
     carry = per_block.select(
         "dump_file", "_blk",
         F.max("_bh").over(before).alias("_ch"),
@@ -112,13 +116,15 @@ def scan_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         F.min("_bt_first").over(after).alias("_cnt"),
         F.min("_bh_first").over(after).alias("_cnh"),
     )
-    by_line = Window.partitionBy("dump_file", "_blk").orderBy("line_no")
+    by_line = Window.partitionBy("dump_file", "_blk")
+    up = by_line.orderBy("line_no")
+    down = by_line.orderBy(F.desc("line_no"))
     within = marked.select(
         *[c for c in marked.columns],
-        F.max("_hdr").over(by_line.rowsBetween(Window.unboundedPreceding, 0)).alias("_wh"),
-        F.max("_t").over(by_line.rowsBetween(Window.unboundedPreceding, -1)).alias("_wt"),
-        F.min("_t").over(by_line.rowsBetween(0, Window.unboundedFollowing)).alias("_wnt"),
-        F.min("_hl").over(by_line.rowsBetween(1, Window.unboundedFollowing)).alias("_wnh"),
+        F.max("_hdr").over(up.rowsBetween(start, 0)).alias("_wh"),
+        F.max("_t").over(up.rowsBetween(start, -1)).alias("_wt"),
+        F.min("_t").over(down.rowsBetween(start, 0)).alias("_wnt"),
+        F.min("_hl").over(down.rowsBetween(start, -1)).alias("_wnh"),
     )
     j = within.join(carry, ["dump_file", "_blk"], "left")
     hdr = F.coalesce("_wh", "_ch")
