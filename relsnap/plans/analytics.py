@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relsnap.functions.text import label_of, match_key
+from relsnap.functions.text import match_key
+from relsnap.operators.labels import attach_labels, group_labels
 from relsnap.plans.customers import customer_rfm, order_totals
 from relsnap.plans.sales import REVENUE, customer_attributes, line_labels, sales_fact_from
 from relsnap.sources.tables import read_table
@@ -47,11 +48,11 @@ def approx_distinct_customers_by_country(order_headers: DataFrame, customers: Da
     country = customer_attributes(customers).select("customer_number", "country")
     orders = order_headers.select("customer_number").join(country, "customer_number", "left")
     per_group = orders.groupBy(match_key("country").alias("_k")).agg(
-        label_of("country").alias("country"),
         F.approx_count_distinct("customer_number", rsd).alias("_est"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return per_group.select("country", F.least("_est", "_rows").cast("bigint").alias("customers_approx"))
+    labelled = attach_labels(per_group, group_labels(orders, "country", "_k"), "_k")
+    return labelled.select("country", F.least("_est", "_rows").cast("bigint").alias("customers_approx"))
 
 
 def approx_top_products(orderdetails: DataFrame, share: float = 0.01) -> DataFrame:

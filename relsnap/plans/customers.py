@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relsnap.functions.text import label_of, match_key
+from relsnap.operators.labels import sums_by_label
 from relsnap.operators.current import current_orders
 from relsnap.plans.sales import REVENUE, line_amount
 from relsnap.sources.tables import read_table
@@ -150,14 +151,21 @@ def open_orders_overdue(order_headers: DataFrame, as_of: datetime.date) -> DataF
 
 
 def orders_by_status(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
+    """Orders, unshipped orders and revenue per status key.
+
+    Current orders hold one row per order number and order values one row
+    per order, so each joined row is one order and plain counts are exact.
+    """
     cur = current_orders(order_headers).select("order_number", "status", "shipped_date")
     per_order = cur.join(order_values(orderdetails), "order_number", "left")
-    return per_order.groupBy(match_key("status").alias("_k")).agg(
-        label_of("status").alias("status"),
-        F.countDistinct("order_number").alias("orders"),
-        F.countDistinct(F.when(F.col("shipped_date").isNull(), F.col("order_number"))).alias("unshipped"),
-        F.sum("value").cast(REVENUE).alias("revenue"),
-    ).drop("_k")
+    per_status = sums_by_label(per_order, "status", "_k", {
+        "orders": F.count(F.lit(1)),
+        "unshipped": F.count_if(F.col("shipped_date").isNull()),
+        "revenue": F.sum("value"),
+    })
+    return per_status.select("status", F.col("orders").cast("bigint").alias("orders"),
+                             F.col("unshipped").cast("bigint").alias("unshipped"),
+                             F.col("revenue").cast(REVENUE).alias("revenue"))
 
 
 def inventory_cover(products: DataFrame, orderdetails: DataFrame, order_headers: DataFrame) -> DataFrame:
@@ -184,11 +192,11 @@ def product_margin_by_line(orderdetails: DataFrame, products: DataFrame) -> Data
                          F.col("_p.buy_price").alias("buy_price")))
     lines = orderdetails.where(F.col("quantity_ordered").isNotNull() & F.col("price_each").isNotNull())
     sold = lines.withColumn("_k", match_key("product_code")).join(catalogue, "_k")
-    per_line = sold.groupBy(match_key("product_line").alias("_lk")).agg(
-        label_of("product_line").alias("product_line"),
-        F.sum(line_amount()).cast(REVENUE).alias("revenue"),
-        F.sum(line_amount(price="buy_price")).cast(REVENUE).alias("cost"),
-    )
+    per_line = sums_by_label(sold, "product_line", "_lk", {
+        "revenue": F.sum(line_amount()),
+        "cost": F.sum(line_amount(price="buy_price")),
+    }).select("product_line", F.col("revenue").cast(REVENUE).alias("revenue"),
+              F.col("cost").cast(REVENUE).alias("cost"))
     margin = (F.col("revenue") - F.col("cost")).cast(REVENUE)
     return per_line.select(
         "product_line", "revenue", "cost", margin.alias("margin"),

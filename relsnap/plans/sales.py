@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relsnap.functions.text import label_of, match_key
+from relsnap.functions.text import label_of, match_key, rtrim_spaces
 from relsnap.operators.current import current_orders
+from relsnap.operators.labels import attach_labels, group_labels
 from relsnap.sources.tables import read_table
 
 REVENUE = "decimal(38,2)"
@@ -101,13 +102,12 @@ def sales_fact_from(spark: SparkSession, folder: str, keep_flags: bool = False)
 
 def line_labels(fact: DataFrame) -> DataFrame:
     """Product line key -> label, over the whole model."""
-    return fact.groupBy(match_key("product_line").alias("line_key")).agg(
-        label_of("product_line").alias("product_line"))
+    return group_labels(fact, "product_line", "line_key")
 
 
 def country_labels(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(match_key("country").alias("country_key")).agg(
-        label_of("country").alias("country"))
+    """Country key -> label, over the whole model."""
+    return group_labels(fact, "country", "country_key")
 
 
 # ---------------------------------------------------------------------------
@@ -117,27 +117,51 @@ def country_labels(fact: DataFrame) -> DataFrame:
 def sales_by_product_line(fact: DataFrame) -> DataFrame:
     """Revenue, units and orders per product line, ranked by revenue.
 
-    Aggregation is partial on every partition before the shuffle; the ranking
-    window runs over one row per product line only.
+    Aggregation is partial on every partition before the shuffle, with the
+    labels taken separately so the big aggregate stays hash-based; the
+    ranking window runs over one row per product line only.
     """
-    per_line = fact.groupBy(match_key("product_line").alias("_k")).agg(
-        label_of("product_line").alias("product_line"),
+    numbers = fact.groupBy(match_key("product_line").alias("line_key")).agg(
         F.sum("amount").cast(REVENUE).alias("revenue"),
         F.sum("quantity_ordered").cast("bigint").alias("units"),
         F.countDistinct("order_number").alias("order_count"),
     )
+    per_line = attach_labels(numbers, line_labels(fact), "line_key")
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("revenue")))
     return per_line.select("product_line", "revenue", "units", "order_count",
                            rank.cast("int").alias("revenue_rank"))
 
 
 def sales_by_country(fact: DataFrame) -> DataFrame:
-    """Revenue, orders, customers and revenue share per customer country."""
-    per_country = fact.groupBy(match_key("country").alias("_k")).agg(
-        label_of("country").alias("country"),
-        F.sum("amount").cast(REVENUE).alias("revenue"),
-        F.countDistinct("order_number").alias("order_count"),
-        F.countDistinct("customer_number").alias("customer_count"),
+    """Revenue, orders, customers and revenue share per customer country.
+
+    In the model every order has one current version and so one customer,
+    and every customer one country spelling, so the distinct counts come
+    from staged grouping: lines to orders, orders to customers, customers to
+    spellings, spellings to countries.  Each stage is a partial-then-final
+    hash aggregate over fewer rows than the one before, instead of two
+    distinct counts that would expand every line once per distinct column;
+    the label is the smallest spelling, taken in the last, tiny stage.
+    """
+    keys = [match_key("country").alias("country_key"), rtrim_spaces("country").alias("_spelling")]
+    per_order = fact.groupBy(*keys, "order_number").agg(
+        F.max("customer_number").alias("customer_number"),
+        F.sum("amount").alias("_rev"),
+    )
+    per_customer = per_order.groupBy("country_key", "_spelling", "customer_number").agg(
+        F.sum("_rev").alias("_rev"),
+        F.count(F.lit(1)).alias("_orders"),
+    )
+    per_spelling = per_customer.groupBy("country_key", "_spelling").agg(
+        F.sum("_rev").alias("_rev"),
+        F.sum("_orders").alias("_orders"),
+        F.count("customer_number").alias("_customers"),
+    )
+    per_country = per_spelling.groupBy("country_key").agg(
+        F.min("_spelling").alias("country"),
+        F.sum("_rev").cast(REVENUE).alias("revenue"),
+        F.sum("_orders").cast("bigint").alias("order_count"),
+        F.sum("_customers").cast("bigint").alias("customer_count"),
     )
     total = F.sum("revenue").over(Window.partitionBy()).cast(REVENUE).cast("double")
     share = F.round(F.col("revenue").cast("double") / total, 6)
@@ -172,33 +196,29 @@ def sales_fact_reconcile(orderdetails: DataFrame, fact: DataFrame) -> DataFrame:
 def revenue_rollup_line_country(fact: DataFrame) -> DataFrame:
     """Revenue by (product line, country) with per-line subtotals and a grand total.
 
-    One grouping-sets aggregation computes the detail cells, the per-line
-    subtotals, per-country groups (used only for their labels) and the
-    total in a single pass.  Labels are those of the whole model, as in the
-    per-line and per-country reports, and are attached to the few
-    aggregated rows by null-safe key joins.
+    One hash-aggregate pass over the model sums revenue and lines per
+    (line key, line spelling, country key, country spelling); everything
+    else runs on that small result: the grouping-sets aggregation for cells,
+    per-line subtotals and the total, and the labels (smallest spelling per
+    key over the whole model), attached by null-safe key joins.
     """
-    keyed = fact.select(match_key("product_line").alias("line_key"),
-                        match_key("country").alias("country_key"),
-                        "product_line", "country", "amount")
-    agg = keyed.groupingSets(
-        [["line_key", "country_key"], ["line_key"], ["country_key"], []],
+    cells = fact.groupBy(
+        match_key("product_line").alias("line_key"), rtrim_spaces("product_line").alias("_ls"),
+        match_key("country").alias("country_key"), rtrim_spaces("country").alias("_cs"),
+    ).agg(F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("_n"))
+    agg = cells.groupingSets(
+        [["line_key", "country_key"], ["line_key"], []],
         "line_key", "country_key",
     ).agg(
         F.grouping_id().alias("_g"),
-        label_of("product_line").alias("_line_label"),
-        label_of("country").alias("_country_label"),
-        F.sum("amount").cast(REVENUE).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_rev").cast(REVENUE).alias("revenue"),
+        F.sum("_n").cast("bigint").alias("lines"),
     )
-    lines_l = agg.where(F.col("_g") == 1).select(
-        F.col("line_key").alias("_lk"), F.col("_line_label").alias("product_line"))
-    countries_l = agg.where(F.col("_g") == 2).select(
-        F.col("country_key").alias("_ck"), F.col("_country_label").alias("country"))
-    kept = agg.where(F.col("_g") != 2)
+    lines_l = cells.groupBy(F.col("line_key").alias("_lk")).agg(F.min("_ls").alias("product_line"))
+    countries_l = cells.groupBy(F.col("country_key").alias("_ck")).agg(F.min("_cs").alias("country"))
     out = (
-        kept.join(lines_l, kept["line_key"].eqNullSafe(lines_l["_lk"]) & (kept["_g"] <= 1), "left")
-        .join(countries_l, kept["country_key"].eqNullSafe(countries_l["_ck"]) & (kept["_g"] == 0),
+        agg.join(lines_l, agg["line_key"].eqNullSafe(lines_l["_lk"]) & (agg["_g"] <= 1), "left")
+        .join(countries_l, agg["country_key"].eqNullSafe(countries_l["_ck"]) & (agg["_g"] == 0),
               "left")
     )
     level = (F.when(F.col("_g") == 0, "line_country").when(F.col("_g") == 1, "line")
