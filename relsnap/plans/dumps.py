@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relsnap.functions.casts import convert_literal, literal_problem
+from relsnap.functions.casts import convert_literal, declared_parts, literal_problem
 from relsnap.operators.reconcile import reconcile, summarize
 from relsnap.sources import dump
 from relsnap.sources.tables import read_table
@@ -87,16 +87,21 @@ def _norm_name(c) -> F.Column:
 
 
 def declared_maps(stmt_lines: DataFrame) -> DataFrame:
-    """Per (dump_file, table key): map of column name -> (declared_type, not_null).
+    """Per (dump_file, table key): map of column name -> its parsed declaration.
 
-    One row per table definition and file: small, and joined to the tuples
-    by adaptive execution's choice of broadcast or shuffle.
+    Names are lower-cased, as the source compares column names without
+    case.  Each value is struct(declared_type, not_null, parts), with the
+    type already split by ``declared_parts`` so no value re-parses it.  One
+    row per table definition and file: small, and joined to the tuples by
+    adaptive execution's choice of broadcast or shuffle.
     """
     decl = dump.declared_schema(stmt_lines)
     return decl.groupBy("dump_file", F.lower("table_name").alias("_tkey")).agg(
         F.map_from_entries(F.collect_list(F.struct(
-            _norm_name(F.col("column_name")),
-            F.struct(F.col("declared_type").alias("declared_type"), F.col("not_null").alias("not_null")),
+            F.lower(F.col("column_name")),
+            F.struct(F.col("declared_type").alias("declared_type"),
+                     F.col("not_null").alias("not_null"),
+                     declared_parts(F.col("declared_type")).alias("parts")),
         ))).alias("_decl"))
 
 
@@ -108,9 +113,9 @@ def with_declarations(tuples: DataFrame, stmt_lines: DataFrame) -> DataFrame:
 def value_problems(tuples_decl: DataFrame) -> DataFrame:
     """Add ``problems``: array of (column, problem) for values that cannot be stored."""
     def check(e):
-        d = F.try_element_at(F.col("_decl"), _norm_name(e["c"]))
+        d = F.try_element_at(F.col("_decl"), F.lower(e["c"]))
         return F.struct(e["c"].alias("column"),
-                        literal_problem(e["v"], d["declared_type"], d["not_null"]).alias("problem"))
+                        literal_problem(e["v"], d["parts"], d["not_null"]).alias("problem"))
     checked = F.transform(F.arrays_zip(F.col("columns").alias("c"), F.col("values").alias("v")), check)
     return tuples_decl.withColumn(
         "problems", F.filter(checked, lambda x: x["problem"].isNotNull()))

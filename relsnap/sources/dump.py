@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 # Lines per block of the two-level scan: bounds the size of any window
 # partition and sets how many block rows the per-file window sees.
-BLOCK_LINES = 1 << 16
+BLOCK_LINES = 1 << 13
 
 # A quoted literal; possessive so a long value cannot overflow the JVM stack.
 QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
