@@ -243,20 +243,25 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 def top_customers(fact: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest revenue, ties at the boundary included.
 
-    The k-th revenue is found by a distributed top-k (per-partition top-k,
-    then a merge) and used as a scalar filter; only the survivors are ranked.
+    In the model a customer's name and country are fixed per customer
+    number, so they are grouping keys rather than string minima, and the
+    distinct order count comes from grouping lines to orders first: both
+    steps stay hash aggregates.  The k-th revenue is then found by a
+    distributed top-k (per-partition top-k, then a merge) in one small
+    action and used as a filter; only the survivors are ranked.
     """
-    per_customer = fact.where(F.col("_customer_found")).groupBy("customer_number").agg(
-        F.min("customer_name").alias("customer_name"),
-        F.min("country").alias("country"),
-        F.sum("amount").cast(REVENUE).alias("revenue"),
-        F.countDistinct("order_number").alias("orders"),
+    who = ["customer_number", "customer_name", "country"]
+    per_order = fact.where(F.col("_customer_found")).groupBy(*who, "order_number").agg(
+        F.sum("amount").alias("_rev"))
+    per_customer = per_order.groupBy(*who).agg(
+        F.sum("_rev").cast(REVENUE).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
     )
     top = per_customer.orderBy(F.desc_nulls_last("revenue")).limit(k)
-    threshold = top.select(F.min("revenue")).scalar()
-    non_null_in_top = top.select(F.count("revenue")).scalar()
+    threshold, non_null_in_top = top.agg(F.min("revenue"), F.count("revenue")).first()
     chosen = per_customer.where(
-        (F.col("revenue") >= threshold) | (F.col("revenue").isNull() & (non_null_in_top < k)))
+        (F.col("revenue") >= F.lit(threshold))
+        | (F.col("revenue").isNull() & F.lit(non_null_in_top < k)))
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("revenue")))
     return chosen.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         "customer_number", "customer_name", "country", "revenue", "orders", "rank")
@@ -265,8 +270,10 @@ def top_customers(fact: DataFrame, k: int = 20) -> DataFrame:
 def top_products_by_line(fact: DataFrame, k: int = 5) -> DataFrame:
     """The k best-selling products by revenue within each product line, ties included."""
     known = fact.where(F.col("_product_found"))
-    per_product = known.groupBy(match_key("product_line").alias("line_key"), "product_code").agg(
-        F.min("product_name").alias("product_name"),
+    # A product's name is fixed per product code in the model, so it is a
+    # grouping key and the aggregate stays hash-based.
+    per_product = known.groupBy(match_key("product_line").alias("line_key"), "product_code",
+                                "product_name").agg(
         F.sum("amount").cast(REVENUE).alias("revenue"),
         F.sum("quantity_ordered").cast("bigint").alias("units"),
     )
