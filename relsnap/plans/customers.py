@@ -69,10 +69,11 @@ def customer_rfm(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame
     """
     cur = current_orders(order_headers).select("order_number", "customer_number", "order_date")
     as_of = cur.select(F.date_add(F.max("order_date"), 1)).scalar()
+    # One row per current order, so counting rows counts distinct orders.
     per_order = cur.join(order_values(orderdetails), "order_number", "left")
     return per_order.groupBy("customer_number").agg(
         F.max("order_date").alias("last_order"),
-        F.countDistinct("order_number").alias("frequency"),
+        F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("value"), F.lit(0)).cast(REVENUE).alias("monetary"),
     ).select("customer_number", "last_order",
              F.datediff(as_of, F.col("last_order")).cast("int").alias("recency_days"),

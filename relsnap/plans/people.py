@@ -22,9 +22,14 @@ def sales_rep_performance(fact: DataFrame, customers: DataFrame, employees: Data
     per_order = (fact.where(F.col("_customer_found"))
                  .groupBy("customer_number", "order_number")
                  .agg(F.sum("amount").alias("_rev")))
-    per_rep = per_order.join(reps, "customer_number", "left").groupBy("employee_number").agg(
-        F.countDistinct("customer_number").alias("customers"),
-        F.countDistinct("order_number").alias("orders"),
+    # Each (customer, order) row is one order, and every order one customer,
+    # so plain counts over staged groups give the distinct counts.
+    per_customer = per_order.join(reps, "customer_number", "left").groupBy(
+        "employee_number", "customer_number").agg(
+        F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
+    per_rep = per_customer.groupBy("employee_number").agg(
+        F.count("customer_number").alias("customers"),
+        F.sum("_orders").cast("bigint").alias("orders"),
         F.sum("_rev").cast(REVENUE).alias("revenue"),
     )
     names = employees.groupBy("employee_number").agg(
