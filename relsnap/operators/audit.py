@@ -291,3 +291,35 @@ def collated_groups(df: DataFrame, column: str) -> DataFrame:
         F.countDistinct(column).alias("spellings"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def line_numbering(lines: DataFrame, group: str = "order_number",
+                   number: str = "order_line_number") -> DataFrame:
+    """Groups whose line numbers are not exactly 1..n, one row each.
+
+    lines = rows of the group (repeats included), numbers = distinct
+    non-null line numbers, max_number = the greatest, repeated_numbers =
+    numbers on more than one row, missing_numbers = numbers of 1..max_number
+    that never occur, below_one = rows numbered below 1, null_numbers = rows
+    with no number.  Rows are first counted per (group, number), a hash
+    aggregate that combines a hot group on every partition, so the second
+    step sees one row per distinct number.
+    """
+    per_number = lines.groupBy(group, number).agg(F.count(F.lit(1)).alias("_n"))
+    in_range = F.col(number) >= 1
+    per_group = per_number.groupBy(group).agg(
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.count(number).alias("numbers"),
+        F.max(number).cast("int").alias("max_number"),
+        F.count_if(F.col(number).isNotNull() & (F.col("_n") > 1)).alias("repeated_numbers"),
+        F.count_if(in_range).alias("_in_range"),
+        F.coalesce(F.sum(F.when(~in_range, F.col("_n"))), F.lit(0)).cast("bigint").alias("below_one"),
+        F.coalesce(F.sum(F.when(F.col(number).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("null_numbers"),
+    )
+    missing = F.greatest(F.coalesce(F.col("max_number"), F.lit(0)), F.lit(0)) - F.col("_in_range")
+    out = per_group.select(
+        group, "lines", "numbers", "max_number", "repeated_numbers",
+        missing.cast("bigint").alias("missing_numbers"), "below_one", "null_numbers")
+    return out.where((F.col("repeated_numbers") > 0) | (F.col("missing_numbers") > 0)
+                     | (F.col("below_one") > 0) | (F.col("null_numbers") > 0))

@@ -65,6 +65,11 @@ def email_repeat_audit_job(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("_ids").alias("employee_numbers"))
 
 
+def order_line_numbering_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose order_line_number values are not exactly 1..n."""
+    return audit.line_numbering(read_table(spark, folder, "orderdetails"))
+
+
 def collated_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.collated_groups(read_table(spark, folder, "customers"), "country")
 
@@ -228,3 +233,22 @@ SELECT lower(rtrim(country, ' ')) AS country_key, min(rtrim(country, ' ')) AS la
        count(DISTINCT country) AS spellings, count(*) AS rows
 FROM customers GROUP BY 1
 """
+
+ORDER_LINE_NUMBERING_AUDIT_SQL = """
+WITH per_number AS (
+  SELECT order_number, order_line_number, count(*) AS n FROM orderdetails GROUP BY ALL),
+per_group AS (
+  SELECT order_number, CAST(sum(n) AS BIGINT) AS lines, count(order_line_number) AS numbers,
+         CAST(max(order_line_number) AS INTEGER) AS max_number,
+         count(*) FILTER (WHERE order_line_number IS NOT NULL AND n > 1) AS repeated_numbers,
+         count(*) FILTER (WHERE order_line_number >= 1) AS in_range,
+         CAST(coalesce(sum(n) FILTER (WHERE order_line_number < 1), 0) AS BIGINT) AS below_one,
+         CAST(coalesce(sum(n) FILTER (WHERE order_line_number IS NULL), 0) AS BIGINT) AS null_numbers
+  FROM per_number GROUP BY order_number)
+SELECT order_number, lines, numbers, max_number, repeated_numbers,
+       CAST(greatest(coalesce(max_number, 0), 0) - in_range AS BIGINT) AS missing_numbers,
+       below_one, null_numbers
+FROM per_group
+WHERE repeated_numbers > 0 OR greatest(coalesce(max_number, 0), 0) - in_range > 0
+   OR below_one > 0 OR null_numbers > 0
+"""

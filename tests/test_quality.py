@@ -18,6 +18,7 @@ JOBS = [
     (q.conflicting_customer_records_job, q.CONFLICTING_CUSTOMER_RECORDS_SQL),
     (q.email_repeat_audit_job, q.EMAIL_REPEAT_AUDIT_SQL),
     (q.collated_key_job, q.COLLATED_KEY_SQL),
+    (q.order_line_numbering_audit_job, q.ORDER_LINE_NUMBERING_AUDIT_SQL),
 ]
 
 
@@ -63,3 +64,23 @@ def test_domain_range_of_declared_smallint(spark):
     rules = audit.column_rules(PRODUCTS, df, ("range",))
     r = audit.rule_counts(df, "products", rules).collect()[0]
     assert r.violations == 1
+
+
+def test_line_numbering_flags_each_kind_of_problem(spark):
+    rows = (
+        [(1, 1), (1, 2), (1, 3)]                  # clean: not reported
+        + [(2, 1), (2, 2), (2, 2), (2, 2)]        # number 2 on three rows
+        + [(3, 1), (3, 4)]                        # 2 and 3 missing
+        + [(4, 0), (4, 1), (4, -5)]               # two rows below one
+        + [(5, None), (5, 1)]                     # a row with no number
+        + [(6, 1)] * 5000 + [(6, 3)]              # hot order: repeats and a gap
+    )
+    lines = spark.createDataFrame(rows, "order_number bigint, order_line_number int").repartition(7)
+    got = {r.order_number: tuple(r)[1:] for r in audit.line_numbering(lines).collect()}
+    assert got == {
+        2: (4, 2, 2, 1, 0, 0, 0),
+        3: (2, 2, 4, 0, 2, 0, 0),
+        4: (3, 3, 1, 0, 0, 2, 0),
+        5: (2, 1, 1, 0, 0, 0, 1),
+        6: (5001, 2, 3, 1, 1, 0, 0),
+    }
