@@ -64,8 +64,8 @@ def payments_monthly(payments: DataFrame) -> DataFrame:
 def customer_rfm(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per ordering customer.
 
-    as_of (the day after the last order date) is a scalar subquery, not a
-    value pulled to the driver.
+    as_of (the day after the last order date) is one date, computed by an
+    ungrouped aggregate before the per-customer plan runs.
     """
     cur = current_orders(order_headers).select("order_number", "customer_number", "order_date")
     as_of = cur.select(F.date_add(F.max("order_date"), 1)).scalar()
