@@ -192,8 +192,6 @@ def parse_tuples(stmt_lines: DataFrame) -> DataFrame:
         (F.col("stmt.kind") == "insert") & ~F.col("is_header") & F.ltrim(t).startswith("("))
     inner = F.regexp_extract(t, TUPLE_SHAPE, 1)
     tokens = F.regexp_extract_all(inner, F.lit(VALUE_TOKEN), 1)
-    whole = F.regexp_extract_all(inner, F.lit(VALUE_TOKEN), 0)
-    consumed = F.aggregate(whole, F.lit(0), lambda acc, x: acc + F.length(x))
     shaped = t.rlike(TUPLE_SHAPE)
     return tuples.select(
         "dump_file", "line_no",
@@ -203,7 +201,9 @@ def parse_tuples(stmt_lines: DataFrame) -> DataFrame:
         F.transform(tokens, decode_literal).alias("values"),
         F.size("stmt.columns").alias("expected"),
         F.size(tokens).alias("found"),
-        (shaped & (consumed == F.length(inner))).alias("parsed"),
+        # VALUE_TOKEN matches only back to back from the start, so removing
+        # them leaves exactly the text the values did not cover.
+        (shaped & (F.regexp_replace(inner, VALUE_TOKEN, "") == "")).alias("parsed"),
         F.col("terminated"),
         F.col("repaired"),
     )

@@ -211,3 +211,24 @@ def test_result_does_not_depend_on_block_size(spark):
     a = collect(dump.ingest_values(dump.parse_tuples(dump.statement_lines(df, block_lines=7))))
     b = collect(dump.ingest_values(dump.parse_tuples(dump.statement_lines(df))))
     assert a == b and len(a) > 0
+
+
+def test_text_left_over_after_a_value_rejects_the_tuple(spark):
+    # Made-up dump text: values with stray text after a closing quote, and a
+    # line with many empty values.
+    text = [
+        "insert into `t`(`a`,`b`) values ",
+        "(1,'ok'),",
+        "(2,'a'b),",
+        "(3,'x' 'y'),",
+        "(4, 'spaced' ),",
+        "(" + ",".join(["5"] + [""] * 3000) + "),",
+        "(6,'z');",
+    ]
+    rows = [("g.sql", i + 1, bytearray(s.encode("utf-8"))) for i, s in enumerate(text)]
+    sl = dump.statement_lines(spark.createDataFrame(rows, "dump_file string, line_no bigint, raw binary"))
+    parsed = {r.line_no: (r.parsed, r.found) for r in dump.parse_tuples(sl).collect()}
+    assert parsed == {2: (True, 2), 3: (False, 2), 4: (False, 2), 5: (True, 2), 6: (True, 3001),
+                      7: (True, 2)}
+    bad = {r.line_no: r.reason for r in dumps.bad_tuples(sl).collect()}
+    assert bad == {3: "arity", 4: "arity", 6: "arity"}
