@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relsnap.functions.text import match_key
-from relsnap.operators.labels import attach_labels, group_labels
+from relsnap.functions.text import match_key, rtrim_spaces
 from relsnap.plans.customers import customer_rfm, order_totals
 from relsnap.plans.sales import REVENUE, customer_attributes, line_labels, sales_fact_from
 from relsnap.sources.tables import read_table
@@ -44,15 +43,22 @@ def basket_pairs(orderdetails: DataFrame, min_orders: int = 50) -> DataFrame:
 
 def approx_distinct_customers_by_country(order_headers: DataFrame, customers: DataFrame,
                                          rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per country (HyperLogLog++)."""
+    """Estimated distinct ordering customers per country (HyperLogLog++).
+
+    Every customer has one country spelling, so the customers under the
+    spellings of one country key are disjoint sets: their estimates are
+    computed per (key, spelling) in one pass and added up per key, which also
+    yields the label (smallest spelling) without a second pass over orders.
+    """
     country = customer_attributes(customers).select("customer_number", "country")
     orders = order_headers.select("customer_number").join(country, "customer_number", "left")
-    per_group = orders.groupBy(match_key("country").alias("_k")).agg(
-        F.approx_count_distinct("customer_number", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    labelled = attach_labels(per_group, group_labels(orders, "country", "_k"), "_k")
-    return labelled.select("country", F.least("_est", "_rows").cast("bigint").alias("customers_approx"))
+    per_spelling = orders.groupBy(match_key("country").alias("_k"),
+                                  rtrim_spaces("country").alias("_s")).agg(
+        F.least(F.approx_count_distinct("customer_number", rsd),
+                F.count(F.lit(1))).alias("_est"))
+    per_group = per_spelling.groupBy("_k").agg(
+        F.min("_s").alias("country"), F.sum("_est").cast("bigint").alias("customers_approx"))
+    return per_group.select("country", "customers_approx")
 
 
 def approx_top_products(orderdetails: DataFrame, share: float = 0.01) -> DataFrame:
