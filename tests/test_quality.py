@@ -84,3 +84,24 @@ def test_line_numbering_flags_each_kind_of_problem(spark):
         5: (2, 1, 1, 0, 0, 0, 1),
         6: (5001, 2, 3, 1, 1, 0, 0),
     }
+
+
+def test_reconcile_reports_ok_fail_and_missing_with_an_empty_table(spark):
+    from relsnap.operators.reconcile import reconcile, row_count, summarize
+    empty = spark.createDataFrame([], "x int")
+    three = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    counts = row_count(empty, "empty").unionByName(row_count(three, "three"))
+    manifest = spark.createDataFrame(
+        [("empty", 0), ("three", 4), ("absent", 7)], "table_name string, expected bigint")
+    report = {r.table_name: (r.actual, r.status)
+              for r in reconcile(counts, manifest, ["table_name"]).collect()}
+    assert report == {"empty": (0, "ok"), "three": (3, "fail"), "absent": (None, "missing")}
+    s = summarize(reconcile(counts, manifest, ["table_name"])).collect()[0]
+    assert (s.passed, s.total, s.all_ok) == (1, 3, False)
+
+
+def test_composite_key_with_a_null_part(spark):
+    df = spark.createDataFrame(
+        [(1, "a"), (1, "A "), (1, None), (None, "b"), (2, "b")], "n bigint, code string")
+    r = audit.audit_primary_key(df, "t", ("n", "code")).collect()[0]
+    assert (r.rows, r.null_keys, r.repeated_keys, r.excess_rows) == (5, 2, 1, 1)

@@ -63,3 +63,14 @@ def test_country_groups_ignore_case_and_padding(spark):
     out = sales.sales_by_country(fact).collect()
     assert len(out) == 1 and out[0].country == "NORWAY" and out[0].customer_count == 3
     assert fact.where(F.col("product_name").isNull()).count() == 0
+
+
+def test_equal_revenue_lines_share_a_rank(spark):
+    # Made-up model rows: lines X and Y tie on revenue, Z trails.
+    fact = spark.createDataFrame(
+        [(1, "X", 10.0, 1), (2, "Y", 10.0, 1), (3, "y ", None, 1), (4, "Z", 5.0, 1)],
+        "order_number bigint, product_line string, amount double, quantity_ordered int",
+    ).withColumn("amount", F.col("amount").cast("decimal(38,2)"))
+    out = {r.product_line: (r.revenue_rank, r.order_count)
+           for r in sales.sales_by_product_line(fact).collect()}
+    assert out == {"X": (1, 1), "Y": (1, 2), "Z": (3, 1)}
