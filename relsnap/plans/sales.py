@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from relsnap.functions.text import label_of, match_key, rtrim_spaces
 from relsnap.operators.current import current_orders
 from relsnap.operators.labels import attach_labels, group_labels
+from relsnap.session import cut_lineage
 from relsnap.sources.tables import read_table
 
 REVENUE = "decimal(38,2)"
@@ -246,17 +247,20 @@ def top_customers(fact: DataFrame, k: int = 20) -> DataFrame:
     In the model a customer's name and country are fixed per customer
     number, so they are grouping keys rather than string minima, and the
     distinct order count comes from grouping lines to orders first: both
-    steps stay hash aggregates.  The k-th revenue is then found by a
+    steps stay hash aggregates.  The per-customer totals are checkpointed to
+    the shared checkpoint folder; the k-th revenue is then found by a
     distributed top-k (per-partition top-k, then a merge) in one small
     action and used as a filter; only the survivors are ranked.
     """
     who = ["customer_number", "customer_name", "country"]
     per_order = fact.where(F.col("_customer_found")).groupBy(*who, "order_number").agg(
         F.sum("amount").alias("_rev"))
-    per_customer = per_order.groupBy(*who).agg(
+    # One row per customer, far smaller than the lines: materialised once so
+    # the threshold and the result do not each rebuild the model.
+    per_customer = cut_lineage(per_order.groupBy(*who).agg(
         F.sum("_rev").cast(REVENUE).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
-    )
+    ))
     top = per_customer.orderBy(F.desc_nulls_last("revenue")).limit(k)
     threshold, non_null_in_top = top.agg(F.min("revenue"), F.count("revenue")).first()
     chosen = per_customer.where(
