@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relsnap.functions.text import label_of, match_key
-from relsnap.operators.labels import sums_by_label
 from relsnap.operators.current import current_orders
+from relsnap.operators.labels import sums_by_label
 from relsnap.plans.sales import REVENUE, line_amount
+from relsnap.session import cut_lineage
 from relsnap.sources.tables import read_table
 
 CANCELLED = "cancelled"
@@ -64,20 +65,25 @@ def payments_monthly(payments: DataFrame) -> DataFrame:
 def customer_rfm(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per ordering customer.
 
-    as_of (the day after the last order date) is one date, computed by an
-    ungrouped aggregate before the per-customer plan runs.
+    The per-customer totals (one row per customer, far smaller than the
+    orders) are checkpointed to the shared checkpoint folder.  as_of, the
+    day after the last order date, is read from them, and reports built on
+    this one (segments' quantile cuts) reuse them instead of rebuilding the
+    current orders.
     """
     cur = current_orders(order_headers).select("order_number", "customer_number", "order_date")
-    as_of = cur.select(F.date_add(F.max("order_date"), 1)).scalar()
     # One row per current order, so counting rows counts distinct orders.
     per_order = cur.join(order_values(orderdetails), "order_number", "left")
-    return per_order.groupBy("customer_number").agg(
+    per_customer = cut_lineage(per_order.groupBy("customer_number").agg(
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("value"), F.lit(0)).cast(REVENUE).alias("monetary"),
-    ).select("customer_number", "last_order",
-             F.datediff(as_of, F.col("last_order")).cast("int").alias("recency_days"),
-             "frequency", "monetary")
+    ))
+    as_of = per_customer.select(F.date_add(F.max("last_order"), 1)).scalar()
+    return per_customer.select(
+        "customer_number", "last_order",
+        F.datediff(F.lit(as_of), F.col("last_order")).cast("int").alias("recency_days"),
+        "frequency", "monetary")
 
 
 def cohort_retention(order_headers: DataFrame) -> DataFrame:
