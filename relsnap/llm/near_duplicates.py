@@ -39,6 +39,8 @@ from relsnap.session import cut_lineage
 #: Shingles are counted in 2**COUNTER_BITS counters, chosen by their fingerprint.
 COUNTER_BITS = 18
 BITMAP_LONGS = 16
+#: The bitmap folded to this length goes along with every prefix shingle; the whole one judges the pairs left.
+FOLDED_LONGS = 8
 #: Up to this many candidate ids (8 MB) are broadcast to pick their texts; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 500_000
 
@@ -111,10 +113,10 @@ def summarise(docs: DataFrame, counts: np.ndarray, percent: int, words: int) ->
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
 
 
-def _may_link(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
-    """False only for sets that can't reach the threshold, judged by sizes and bitmaps."""
+def _may_link(a: dict[str, Column], b: dict[str, Column], percent: int, longs: int = BITMAP_LONGS) -> Column:
+    """False only for sets that can't reach the threshold, judged by sizes and bitmaps of so many longs."""
     total = a["size"] + b["size"]
-    apart = reduce(add, (F.bit_count(a[f"b{i}"].bitwiseXOR(b[f"b{i}"])) for i in range(BITMAP_LONGS)))
+    apart = reduce(add, (F.bit_count(a[f"b{i}"].bitwiseXOR(b[f"b{i}"])) for i in range(longs)))
     # At similarity p/100 and above, the sets differ in at most (100 - p) / (100 + p) of their sizes' sum.
     return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
             & ((100 + percent) * apart <= (100 - percent) * total))
@@ -148,6 +150,9 @@ def connect(links: DataFrame) -> DataFrame:
     The number of passes grows with the logarithm of the longest chain.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    # Sums over all edges tell whether a pass changed any.
+    summary = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
+    before = edges.agg(*summary).first()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -158,21 +163,22 @@ def connect(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         following = cut_lineage(small.unionByName(low.select("a", F.col("m").alias("b"))).distinct())
-        if not following.exceptAll(edges).take(1) and not edges.exceptAll(following).take(1):
-            return cut_lineage(edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))
-        edges = following
+        after = following.agg(*summary).first()
+        if after == before:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        edges, before = following, after
 
 
 def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """doc_id, size (distinct shingles) and component_id (smallest connected doc_id) of every row of docs."""
     documents = cut_lineage(summarise(docs, count_shingles(docs, words), percent, words))
+    # Of equal sets, the one with the smallest doc_id stands for all.
     sets = documents.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
-    # A set is numbered by its smallest doc_id; one id may stand for several sets.
-    numbered = documents.join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"])
-    sets = cut_lineage(numbered.withColumn("id", F.col("set_id")[0]).select(
-        "id", "doc_id", "set_id", "size", "prefix", *(F.col("bitmap")[i].alias(f"b{i}") for i in range(BITMAP_LONGS))))
+        F.min(F.struct("doc_id", "size", "prefix", "bitmap")).alias("s"))
+    sets = cut_lineage(sets.select(
+        F.col("set_id")[0].alias("id"), "set_id", "s.doc_id", "s.size", "s.prefix", F.xxhash64("s.size", "s.prefix").alias("group"),
+        *(F.col("s.bitmap")[i].alias(f"b{i}") for i in range(BITMAP_LONGS))))
     found = cut_lineage(_links(docs, sets, percent, words))
     ids = sets.select("id", "doc_id")
     found = found.join(ids.withColumnsRenamed({"id": "a", "doc_id": "x"}), "a").join(
@@ -187,11 +193,13 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Links (a, b) that connect the sets like all links between them would."""
     bitmap = [f"b{i}" for i in range(BITMAP_LONGS)]
-    groups = cut_lineage(sets.groupBy("size", "prefix").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members")))
-    narrow = groups.select("group", "size", "members", F.posexplode("prefix").alias("position", "shingle"))
-    hubs = cut_lineage(narrow.groupBy("shingle").agg(F.sum("members").alias("n"), F.min("group").alias("hub")).where("n > 1").drop("n"))
-    members = sets.select("size", "prefix", "id").join(groups.select("size", "prefix", "group"), ["size", "prefix"]).select("group", "id")
-    shared = cut_lineage(narrow.join(hubs, "shingle").join(members, "group").select("id", "size", "position", "shingle", "hub"))
+    groups = sets.groupBy("group").agg(F.min(F.struct("size", "prefix")).alias("g"), F.count(F.lit(1)).alias("members"))
+    narrow = groups.select("group", "members", F.col("g.size").cast("int").alias("size"), F.posexplode("g.prefix").alias("position", "shingle"))
+    common = narrow.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
+    shared = narrow.drop("members").join(common, "shingle").join(sets.select("group", "id"), "group").drop("group")
+    shared = cut_lineage(shared)
+    hubs = shared.groupBy("shingle").agg(F.min("id").alias("hub"))
+    shared = shared.join(hubs, "shingle")
 
     def filtered(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.struct("size", *bitmap).alias("l"))
@@ -205,9 +213,10 @@ def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFr
     placed = shared.join(connect(first), "id", "left").select("id", "size", "position", "shingle", "hub", component)
     main = placed.where("id = hub").select("shingle", F.col("component").alias("main"))
     placed = placed.join(main, "shingle").drop("hub")
+    folded = [F.col(f"b{i}").bitwiseXOR(F.col(f"b{i + FOLDED_LONGS}")).alias(f"b{i}") for i in range(FOLDED_LONGS)]
     # Shingles of which all sets are in one component by now need no more pairs.
     apart = placed.where("component != main").select("shingle").distinct()
-    placed = cut_lineage(placed.join(apart, "shingle").join(sets.select("id", *bitmap), "id"))
+    placed = cut_lineage(placed.join(apart, "shingle").join(sets.select("id", *folded), "id"))
     left, right = placed.where("component != main").alias("l"), placed.alias("r")
     l = {c: F.col(f"l.{c}") for c in placed.columns}
     r = {c: F.col(f"r.{c}") for c in placed.columns}
@@ -216,9 +225,9 @@ def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFr
     # What follows the shared shingle must suffice for the overlap that the threshold asks for.
     rest = F.least(l["size"] - l["position"], r["size"] - r["position"])
     enough = (100 + percent) * rest >= percent * (l["size"] + r["size"])
-    rows = left.join(right, (l["shingle"] == r["shingle"]) & (l["component"] != r["component"]) & once & enough & _may_link(l, r, percent))
+    rows = left.join(right, (l["shingle"] == r["shingle"]) & (l["component"] != r["component"]) & once & enough & _may_link(l, r, percent, FOLDED_LONGS))
     pairs = rows.select(l["id"].alias("a"), r["id"].alias("b")).distinct()
-    return first.unionByName(_similar(docs, cut_lineage(pairs), sets, percent, words))
+    return first.unionByName(_similar(docs, cut_lineage(filtered(pairs)), sets, percent, words))
 
 
 def keep_first(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
