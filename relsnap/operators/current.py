@@ -28,6 +28,12 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [version] + rest]).select(*df.columns)
 
 
-def current_orders(order_headers: DataFrame) -> DataFrame:
-    """The current version of every order: greatest extracted_at per order_number."""
+def current_orders(order_headers: DataFrame, *columns: str) -> DataFrame:
+    """The current version of every order: greatest extracted_at per order_number.
+
+    Name the columns that are needed besides those two: only they are read, sorted and shuffled, while
+    all columns include long comments. Rows equal in both are copies, so the choice does not change.
+    """
+    if columns:
+        order_headers = order_headers.select("order_number", "extracted_at", *columns)
     return latest_per_key(order_headers, "order_number", "extracted_at")

@@ -33,7 +33,7 @@ def order_values(orderdetails: DataFrame) -> DataFrame:
 
 def customer_balance(customers, order_headers, orderdetails, payments) -> DataFrame:
     """Value ordered (cancelled orders excluded) against amount paid, per customer."""
-    cur = current_orders(order_headers).where(match_key("status") != CANCELLED)
+    cur = current_orders(order_headers, "customer_number", "status").where(match_key("status") != CANCELLED)
     ordered = (cur.select("order_number", "customer_number")
                .join(order_values(orderdetails), "order_number")
                .groupBy("customer_number").agg(F.sum("value").alias("_ordered")))
@@ -71,7 +71,7 @@ def customer_rfm(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame
     this one (segments' quantile cuts) reuse them instead of rebuilding the
     current orders.
     """
-    cur = current_orders(order_headers).select("order_number", "customer_number", "order_date")
+    cur = current_orders(order_headers, "customer_number", "order_date").select("order_number", "customer_number", "order_date")
     # One row per current order, so counting rows counts distinct orders.
     per_order = cur.join(order_values(orderdetails), "order_number", "left")
     per_customer = cut_lineage(per_order.groupBy("customer_number").agg(
@@ -88,7 +88,7 @@ def customer_rfm(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame
 
 def cohort_retention(order_headers: DataFrame) -> DataFrame:
     """Customers by month of first order, and how many order again in each later month."""
-    cur = current_orders(order_headers)
+    cur = current_orders(order_headers, "customer_number", "order_date")
     active = cur.select("customer_number", F.trunc("order_date", "month").alias("month")).distinct()
     first = active.groupBy("customer_number").agg(F.min("month").alias("cohort"))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -116,7 +116,7 @@ def never_ordered_products(products: DataFrame, orderdetails: DataFrame) -> Data
 
 
 def order_totals(order_headers: DataFrame, orderdetails: DataFrame) -> DataFrame:
-    cur = current_orders(order_headers).select("order_number", "order_date", "status")
+    cur = current_orders(order_headers, "order_date", "status").select("order_number", "order_date", "status")
     out = cur.join(order_values(orderdetails), "order_number", "left")
     return out.select(
         "order_number", "order_date", "status",
@@ -137,7 +137,7 @@ def late_rows_report(order_headers: DataFrame) -> DataFrame:
 
 
 def shipping_performance(order_headers: DataFrame) -> DataFrame:
-    cur = current_orders(order_headers).where(F.col("shipped_date").isNotNull())
+    cur = current_orders(order_headers, "order_date", "required_date", "shipped_date").where(F.col("shipped_date").isNotNull())
     days = F.datediff("shipped_date", "order_date")
     return cur.groupBy(F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("shipped"),
@@ -148,7 +148,7 @@ def shipping_performance(order_headers: DataFrame) -> DataFrame:
 
 
 def open_orders_overdue(order_headers: DataFrame, as_of: datetime.date) -> DataFrame:
-    cur = current_orders(order_headers)
+    cur = current_orders(order_headers, "customer_number", "status", "required_date", "shipped_date")
     day = F.lit(as_of)
     return cur.where(
         (match_key("status") != CANCELLED) & F.col("shipped_date").isNull()
@@ -163,7 +163,7 @@ def orders_by_status(order_headers: DataFrame, orderdetails: DataFrame) -> DataF
     Current orders hold one row per order number and order values one row
     per order, so each joined row is one order and plain counts are exact.
     """
-    cur = current_orders(order_headers).select("order_number", "status", "shipped_date")
+    cur = current_orders(order_headers, "status", "shipped_date").select("order_number", "status", "shipped_date")
     per_order = cur.join(order_values(orderdetails), "order_number", "left")
     per_status = sums_by_label(per_order, "status", "_k", {
         "orders": F.count(F.lit(1)),
@@ -179,7 +179,7 @@ def inventory_cover(products: DataFrame, orderdetails: DataFrame, order_headers:
     """Stock on hand against units ordered per month of the order history."""
     units = orderdetails.groupBy(match_key("product_code").alias("_k")).agg(
         F.sum("quantity_ordered").alias("_units"))
-    cur = current_orders(order_headers)
+    cur = current_orders(order_headers, "order_date")
     span = cur.select(
         (F.months_between(F.trunc(F.max("order_date"), "month"),
                           F.trunc(F.min("order_date"), "month")) + 1).cast("int")).scalar()

@@ -71,8 +71,8 @@ def build_sales_fact(orderdetails: DataFrame, order_headers: DataFrame, customer
     ``_customer_found`` and ``_product_found`` for reconciliation.
     """
     orders = (
-        current_orders(order_headers)
-        .select("order_number", "order_date", "status", "customer_number")
+        current_orders(order_headers, "order_date", "status", "customer_number")
+        .drop("extracted_at")
         .join(customer_attributes(customers), "customer_number", "left")
         .withColumn("_order_found", F.lit(True))
     )

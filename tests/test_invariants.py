@@ -22,6 +22,15 @@ JOBS = [
 ]
 
 
+REPORTS = [j for j in JOBS if j.__module__ in (customers.__name__, sales.__name__)]
+
+
+@pytest.mark.parametrize("job", REPORTS, ids=[j.__name__ for j in REPORTS])
+def test_reports_do_not_read_order_comments(spark, job):
+    plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "comments" not in plan
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_plan_runs_python(spark, job):
     plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
