@@ -21,37 +21,31 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dump_lines")
 
 
-def _is_tuple_line() -> F.Column:
-    return ((F.col("stmt.kind") == "insert") & ~F.col("is_header")
-            & F.ltrim("text").startswith("("))
-
-
 def table_inventory(stmt_lines: DataFrame) -> DataFrame:
     """Per (dump_file, table_name) with an insert: inserts, tuples, terminated tuples."""
     ins = stmt_lines.where(F.col("stmt.kind") == "insert")
-    tup = _is_tuple_line()
+    ins = ins.withColumn("_n", dump.count_tuples().cast("bigint"))
     return ins.groupBy("dump_file", F.col("stmt.table_name").alias("table_name")).agg(
         F.count_if(F.col("is_header")).alias("inserts"),
-        F.count_if(tup).alias("tuples"),
-        F.count_if(tup & F.col("terminated")).alias("terminated"),
+        F.sum("_n").alias("tuples"),
+        F.sum(F.when(F.col("terminated"), F.col("_n")).otherwise(0)).alias("terminated"),
     )
 
 
-def loadable_counts(stmt_lines: DataFrame) -> DataFrame:
-    """Per (dump_file, table_name) with an insert: tuples dump_ingest would emit."""
-    tuples = dump.tuple_status(dump.parse_tuples(stmt_lines))
-    counts = tuples.groupBy("dump_file", "table_name").agg(
-        F.count_if(F.col("loadable")).alias("actual"))
-    inserts = (stmt_lines.where(F.col("is_header") & (F.col("stmt.kind") == "insert"))
-               .select("dump_file", F.col("stmt.table_name").alias("table_name")).distinct())
-    return inserts.join(counts, ["dump_file", "table_name"], "left").select(
-        "dump_file", "table_name", F.coalesce("actual", F.lit(0)).alias("actual"))
+def loadable_counts(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """Per (dump_file, table_name) with an insert: tuples dump_ingest would emit.
+
+    An insert's lines without tuples are grouped as well, so an insert that holds none counts 0.
+    """
+    lines = dump.tuple_status(dump.insert_lines(stmt_lines, schema))
+    return lines.groupBy("dump_file", "table_name").agg(
+        F.count_if(F.col("tuple_no").isNotNull() & F.col("loadable")).alias("actual"))
 
 
-def count_reconcile(stmt_lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def count_reconcile(stmt_lines: DataFrame, manifest: DataFrame, schema: DataFrame | None = None) -> DataFrame:
     """Tuples each file holds per table against the manifest: ok, fail or missing."""
     expected = manifest.select("dump_file", "table_name", F.col("expected_rows").alias("expected"))
-    return reconcile(loadable_counts(stmt_lines), expected, ["dump_file", "table_name"])
+    return reconcile(loadable_counts(stmt_lines, schema), expected, ["dump_file", "table_name"])
 
 
 def truncation_check(stmt_lines: DataFrame) -> DataFrame:
@@ -64,14 +58,14 @@ def truncation_check(stmt_lines: DataFrame) -> DataFrame:
     return stmt_lines.groupBy("dump_file").agg(
         F.coalesce(last_nonblank["ends_statement"], F.lit(False)).alias("complete"),
         F.max("line_no").alias("last_line"),
-        F.count_if(_is_tuple_line() & ~F.col("terminated")).alias("lost_tuples"),
+        F.coalesce(F.sum(F.when(~F.col("terminated"), dump.count_tuples())), F.lit(0)).cast("bigint").alias("lost_tuples"),
         F.countDistinct(done_table).cast("int").alias("tables_done"),
     )
 
 
-def bad_tuples(stmt_lines: DataFrame) -> DataFrame:
-    """Tuples rejected for their shape, with the reason and value counts."""
-    t = dump.tuple_status(dump.parse_tuples(stmt_lines))
+def bad_tuples(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """Tuples rejected for their shape, with the reason and value counts, and text that is no tuple."""
+    t = dump.tuple_status(dump.parse_tuples(stmt_lines, schema))
     return t.where(~F.col("loadable")).select(
         "dump_file", "line_no", "table_name", "reason",
         F.col("expected").cast("int").alias("expected"), F.col("found").cast("int").alias("found"))
@@ -86,8 +80,13 @@ def _norm_name(c) -> F.Column:
     return F.lower(F.regexp_replace(c, "_", ""))
 
 
-def declared_maps(stmt_lines: DataFrame) -> DataFrame:
-    """Per (dump_file, table key): map of column name -> its parsed declaration.
+def _declaration(declared_type: F.Column, not_null: F.Column) -> F.Column:
+    return F.struct(declared_type.alias("declared_type"), not_null.alias("not_null"),
+                    declared_parts(declared_type).alias("parts"))
+
+
+def declared_maps(schema: DataFrame) -> DataFrame:
+    """Per table definition: map of column name -> its parsed declaration.
 
     Names are lower-cased, as the source compares column names without
     case.  Each value is struct(declared_type, not_null, parts), with the
@@ -95,19 +94,24 @@ def declared_maps(stmt_lines: DataFrame) -> DataFrame:
     row per table definition and file: small, and joined to the tuples by
     adaptive execution's choice of broadcast or shuffle.
     """
-    decl = dump.declared_schema(stmt_lines)
-    return decl.groupBy("dump_file", F.lower("table_name").alias("_tkey")).agg(
+    return schema.groupBy("dump_file", F.col("statement_line").alias("definition_line")).agg(
         F.map_from_entries(F.collect_list(F.struct(
-            F.lower(F.col("column_name")),
-            F.struct(F.col("declared_type").alias("declared_type"),
-                     F.col("not_null").alias("not_null"),
-                     declared_parts(F.col("declared_type")).alias("parts")),
-        ))).alias("_decl"))
+            F.lower(F.col("column_name")), _declaration(F.col("declared_type"), F.col("not_null"))))).alias("_decl"))
+
+
+def with_declarations(tuples: DataFrame, schema: DataFrame) -> DataFrame:
+    """Add the declarations of the definition that each tuple's insert follows."""
+    return tuples.join(declared_maps(schema), ["dump_file", "definition_line"], "left")
 
 
-def with_declarations(tuples: DataFrame, stmt_lines: DataFrame) -> DataFrame:
-    return tuples.withColumn("_tkey", F.lower("table_name")).join(
-        declared_maps(stmt_lines), ["dump_file", "_tkey"], "left")
+def _order_declarations() -> F.Column:
+    """The order columns' usual types, for dumps that hold rows but no table definitions."""
+    entries = {}
+    for c in ORDER_HEADERS.columns:
+        declared = {"bigint": "bigint", "date": "date"}.get(c.dtype.simpleString(), "text")
+        for name in (c.name, c.name.replace("_", "")):
+            entries[name] = _declaration(F.lit(declared), F.lit(False))
+    return F.create_map(*(x for name, d in entries.items() for x in (F.lit(name), d)))
 
 
 def value_problems(tuples_decl: DataFrame) -> DataFrame:
@@ -127,16 +131,18 @@ def value_of(column_name: str) -> F.Column:
     return F.get(F.col("values"), (pos - 1).cast("int"))
 
 
-def typed_orders(stmt_lines: DataFrame) -> DataFrame:
+def typed_orders(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
     """The dump's order tuples converted to their declared types.
 
     One row per loadable tuple of table ``orders``; a value that does not
     convert becomes NULL and its dump column name is listed in ``errors``,
     in column order.  Text never fails.
     """
-    tuples = dump.tuple_status(dump.parse_tuples(stmt_lines)).where(
-        F.col("loadable") & (F.col("table_name") == "orders"))
-    checked = value_problems(with_declarations(tuples, stmt_lines))
+    schema = dump.declared_schema(stmt_lines) if schema is None else schema
+    orders = stmt_lines.where(F.col("stmt.table_name") == "orders")
+    tuples = dump.tuple_status(dump.parse_tuples(orders, schema)).where(F.col("loadable"))
+    declared = with_declarations(tuples, schema).withColumn("_decl", F.coalesce("_decl", _order_declarations()))
+    checked = value_problems(declared)
     conversion = F.filter(checked["problems"], lambda x: x["problem"].isin("type", "range"))
     cols = [c for c in ORDER_HEADERS.columns if c.name != "extracted_at"]
     typed = [convert_literal(value_of(c.name), c.dtype.simpleString()).alias(c.name) for c in cols]
@@ -150,7 +156,8 @@ def typed_orders(stmt_lines: DataFrame) -> DataFrame:
 
 
 def dump_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dump.ingest_values(dump.parse_tuples(dump.statement_lines(_lines(spark, folder))))
+    lines = _lines(spark, folder)
+    return dump.ingest_values(dump.parse_tuples(dump.statement_lines(lines), dump.read_declared_schema(lines)))
 
 
 def utf8_repair_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +165,12 @@ def utf8_repair_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_declared_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dump.declared_schema(dump.statement_lines(_lines(spark, folder))).drop("statement_line")
+    return dump.read_declared_schema(_lines(spark, folder)).drop("statement_line")
 
 
 def dump_bad_tuples_job(spark: SparkSession, folder: str) -> DataFrame:
-    return bad_tuples(dump.statement_lines(_lines(spark, folder)))
+    lines = _lines(spark, folder)
+    return bad_tuples(dump.statement_lines(lines), dump.read_declared_schema(lines))
 
 
 def dump_truncation_check_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +182,9 @@ def dump_table_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return count_reconcile(dump.statement_lines(_lines(spark, folder)),
-                           read_table(spark, folder, "dump_manifest"))
+    lines = _lines(spark, folder)
+    return count_reconcile(dump.statement_lines(lines), read_table(spark, folder, "dump_manifest"),
+                           dump.read_declared_schema(lines))
 
 
 def reconcile_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,4 +192,5 @@ def reconcile_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_cast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_orders(dump.statement_lines(_lines(spark, folder)))
+    lines = _lines(spark, folder)
+    return typed_orders(dump.statement_lines(lines), dump.read_declared_schema(lines))

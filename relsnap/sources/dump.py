@@ -15,9 +15,14 @@ distributed job, not a script runner:
    one (from the partition's start to the current row, in ascending or
    descending line order): Spark computes those in one pass, whereas a
    frame that runs to the partition's end is recomputed for every row.
-3. ``parse_tuples`` tokenises each tuple line with an anchored, possessive
-   regular expression and decodes the literals with built-in string
-   functions; everything stays inside the JVM.
+3. ``parse_tuples`` cuts the text after ``values`` into tuples, however they
+   are spread over lines, tokenises each with an anchored, possessive regular
+   expression and decodes the literals with built-in string functions;
+   everything stays inside the JVM.  Text of an insert that is no tuple is
+   kept and reported, never skipped.
+
+An insert without a column list takes the columns of the last definition of
+its table above it in the same file.
 
 Only a bare ``NULL`` is null; ``'NULL'`` is four letters.  Quotes inside
 literals are escaped as ``\\'`` or ``''``.  ``;`` ends a statement only at
@@ -34,14 +39,20 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 1 << 13
 
 # A quoted literal; possessive so a long value cannot overflow the JVM stack.
-QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
+QUOTED = r"'(?:[^'\\]++|\\(?s:.)|'')*+'"
 # One value of a tuple, anchored to the end of the previous match (\G), so
 # text the pattern cannot read stops the match instead of being skipped.
 VALUE_TOKEN = r"\G(?:^|,)\s*(" + QUOTED + r"|[^,'\s]*+)\s*"
+# The next tuple of an insert, or else all text that is left.  A value may hold one function call.
+PLAIN = QUOTED + r"|[^'()]++"
+NEXT_TUPLE = r"\G[\s,;]*+(\((?:" + PLAIN + r"|\((?:" + PLAIN + r")*+\))*+\)|[^\s,;](?s:.*))"
 
-INSERT_HEAD = r"(?i)^\s*insert\s+(?:ignore\s+)?into\s+`?([^`\s(]+)`?\s*\(([^)]*)\)\s*values\b"
-CREATE_HEAD = r"(?i)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?`?([^`\s(]+)`?"
-TUPLE_SHAPE = r"^\s*\((.*)\)\s*[,;]?\s*$"
+# A table name, after its database's name if there is one.
+TABLE_NAME = r"(?:(?:`[^`]+`|[^`\s(.]+)\s*\.\s*)?`?([^`\s(]+)`?"
+# Groups: table name, column list, and the text after `values`.
+INSERT_HEAD = (r"(?i)^\s*insert\s+(?:(?:ignore|low_priority|high_priority|delayed)\s+)*into\s+" + TABLE_NAME
+               + r"\s*(?:\(([^)]*)\))?\s*(?:values?\b)?((?s:.*))")
+CREATE_HEAD = r"(?i)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?" + TABLE_NAME
 
 
 def decode_lines(dump_lines: DataFrame) -> DataFrame:
@@ -71,10 +82,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     t = F.col("text")
     is_insert = t.rlike(INSERT_HEAD)
     is_create = t.rlike(CREATE_HEAD)
-    cols = F.transform(
-        F.split(F.regexp_extract(t, INSERT_HEAD, 2), ","),
-        lambda c: F.trim(F.regexp_replace(c, "`", "")),
-    )
+    listed = F.regexp_extract(t, INSERT_HEAD, 2)
+    cols = F.when(F.trim(listed) != "", F.transform(
+        F.split(listed, ","), lambda c: F.trim(F.regexp_replace(c, "`", ""))))
     header = (
         F.when(is_insert, F.struct(
             F.col("line_no").alias("line_no"), F.lit("insert").alias("kind"),
@@ -95,8 +105,12 @@ def scan_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     (the statement has its closing ';' before the file ends or another
     statement starts) and ``is_header``.
     """
+    return _scan(classify_lines(lines), block_lines)
+
+
+def _scan(classified: DataFrame, block_lines: int) -> DataFrame:
     marked = (
-        classify_lines(lines)
+        classified
         .withColumn("_blk", F.expr(f"line_no div {block_lines}"))
         .withColumn("_t", F.when(F.col("_term"), F.col("line_no")))
         .withColumn("_hl", F.when(F.col("_hdr").isNotNull(), F.col("line_no")))
@@ -133,7 +147,7 @@ def scan_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     next_head = F.coalesce("_wnh", "_cnh")
     member = hdr.isNotNull() & (last_term.isNull() | (last_term < hdr["line_no"]))
     terminated = next_term.isNotNull() & (next_head.isNull() | (next_term < next_head))
-    keep = [c for c in lines.columns]
+    keep = [c for c in classified.columns if c not in ("_hdr", "_term")]
     return j.select(
         *keep,
         F.when(member, hdr).alias("stmt"),
@@ -179,40 +193,90 @@ def decode_literal(tok: Column) -> Column:
             .otherwise(tok))
 
 
-def parse_tuples(stmt_lines: DataFrame) -> DataFrame:
-    """One row per tuple line of an insert statement.
+def insert_texts() -> Column:
+    """The tuples on a line of an insert, and last any text that is no tuple.
 
-    Columns: dump_file, line_no, table_name, columns (as written, unquoted),
-    values (decoded, NULL for a bare NULL), expected (column count), found
-    (value count), parsed (the whole line was read), terminated, and the
-    line's repaired flag.
+    A tuple starts with a parenthesis.  Comment lines hold none.
     """
     t = F.col("text")
-    tuples = stmt_lines.where(
-        (F.col("stmt.kind") == "insert") & ~F.col("is_header") & F.ltrim(t).startswith("("))
-    inner = F.regexp_extract(t, TUPLE_SHAPE, 1)
-    tokens = F.regexp_extract_all(inner, F.lit(VALUE_TOKEN), 1)
-    shaped = t.rlike(TUPLE_SHAPE)
-    return tuples.select(
-        "dump_file", "line_no",
+    start = F.ltrim(t)
+    comment = start.startswith("--") | start.startswith("#") | start.startswith("/*")
+    body = F.when(F.col("is_header"), F.regexp_extract(t, INSERT_HEAD, 3)).otherwise(
+        F.regexp_replace(t, r"(?i)^\s*values?\b", ""))
+    return F.when((F.col("stmt.kind") == "insert") & ~comment,
+                  F.regexp_extract_all(body, F.lit(NEXT_TUPLE), 1))
+
+
+def count_tuples() -> Column:
+    """How many tuples a line of an insert holds."""
+    return F.coalesce(F.size(F.filter(insert_texts(), lambda x: x.startswith("("))), F.lit(0))
+
+
+def _last_definitions(schema: DataFrame) -> DataFrame:
+    """Per (dump_file, table key): the table's definitions as (line, column names), in file order."""
+    one = schema.groupBy("dump_file", F.lower("table_name").alias("_tkey"), "statement_line").agg(
+        F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_c"))
+    return one.groupBy("dump_file", "_tkey").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("statement_line").alias("line"), F.col("_c.column_name").alias("names")))).alias("_defs"))
+
+
+def insert_lines(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """``parse_tuples`` plus a row without ``tuple_no`` for each line of an insert that holds no tuple."""
+    schema = declared_schema(stmt_lines) if schema is None else schema
+    pieces = stmt_lines.where(F.col("stmt.kind") == "insert").select(
+        "dump_file", "line_no", "stmt", "terminated", "repaired", F.lower("stmt.table_name").alias("_tkey"),
+        F.posexplode_outer(insert_texts()).alias("_pos", "_piece"))
+    pieces = pieces.join(_last_definitions(schema), ["dump_file", "_tkey"], "left")
+    above = F.filter("_defs", lambda d: d["line"] < F.col("stmt.line_no"))
+    definition = F.try_element_at(above, F.lit(-1))
+    columns = F.coalesce("stmt.columns", definition["names"], F.array().cast("array<string>"))
+    piece = F.rtrim(F.col("_piece"), F.lit(" \t\r\n,;"))
+    is_tuple, closed = piece.startswith("("), piece.endswith(")")
+    inner = F.substring(piece, F.lit(2), F.length(piece) - F.when(closed, 2).otherwise(1))
+    tokens = F.when(is_tuple, F.regexp_extract_all(inner, F.lit(VALUE_TOKEN), 1)).otherwise(
+        F.array().cast("array<string>"))
+    return pieces.select(
+        "dump_file", "line_no", (F.col("_pos") + 1).alias("tuple_no"),
         F.col("stmt.table_name").alias("table_name"),
-        F.col("stmt.columns").alias("columns"),
+        columns.alias("columns"),
         F.col("stmt.line_no").alias("statement_line"),
+        definition["line"].alias("definition_line"),
         F.transform(tokens, decode_literal).alias("values"),
-        F.size("stmt.columns").alias("expected"),
+        F.size(columns).alias("expected"),
         F.size(tokens).alias("found"),
+        is_tuple.alias("is_tuple"),
         # VALUE_TOKEN matches only back to back from the start, so removing
         # them leaves exactly the text the values did not cover.
-        (shaped & (F.regexp_replace(inner, VALUE_TOKEN, "") == "")).alias("parsed"),
-        F.col("terminated"),
-        F.col("repaired"),
+        (is_tuple & closed & (F.regexp_replace(inner, VALUE_TOKEN, "") == "")).alias("parsed"),
+        "terminated", "repaired",
     )
 
 
+def parse_tuples(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """One row per tuple of an insert statement, and per text in one that is no tuple.
+
+    Columns: dump_file, line_no, tuple_no (its place on the line, from 1),
+    table_name, columns (as written, unquoted; those of the table's definition
+    if the insert lists none), statement_line, definition_line (of the table's
+    last definition above), values (decoded, NULL for a bare NULL), expected
+    (column count), found (value count), is_tuple, parsed (the whole tuple was
+    read), terminated, and the line's repaired flag.
+
+    ``schema`` is the files' ``declared_schema``; without it, it is taken from
+    ``stmt_lines``, which are then computed twice unless they are stored.
+    """
+    return insert_lines(stmt_lines, schema).where(F.col("tuple_no").isNotNull())
+
+
 def tuple_status(tuples: DataFrame) -> DataFrame:
-    """Add ``loadable`` and the shape ``reason`` ('unterminated' wins over 'arity')."""
+    """Add ``loadable`` and the shape ``reason``.
+
+    'unterminated' wins over 'unreadable' (text that is no tuple) and 'arity'
+    (not one value for each column).
+    """
     arity_ok = F.col("parsed") & (F.col("found") == F.col("expected"))
     reason = (F.when(~F.col("terminated"), "unterminated")
+              .when(~F.col("is_tuple"), "unreadable")
               .when(~arity_ok, "arity"))
     return tuples.withColumn("reason", reason).withColumn("loadable", reason.isNull())
 
@@ -268,3 +332,15 @@ def declared_schema(stmt_lines: DataFrame) -> DataFrame:
     return typed.join(keys, ["dump_file", "_s", "column_name"], "left").select(
         "dump_file", "table_name", "position", "column_name", "declared_type", "not_null",
         F.coalesce("in_key", F.lit(False)).alias("in_key"), F.col("_s").alias("statement_line"))
+
+
+def read_declared_schema(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``declared_schema`` of raw dump lines.
+
+    Only the lines that start, end or define something are scanned, so the
+    tuples' text is read but neither shuffled nor sorted.
+    """
+    t = F.col("text")
+    defines = t.rlike(COLUMN_DEF) | t.rlike(KEY_DEF)
+    marks = classify_lines(decode_lines(dump_lines)).where(defines | F.col("_hdr").isNotNull() | F.col("_term"))
+    return declared_schema(_scan(marks.withColumn("text", F.when(defines, t)), block_lines))

@@ -232,3 +232,63 @@ def test_text_left_over_after_a_value_rejects_the_tuple(spark):
                       7: (True, 2)}
     bad = {r.line_no: r.reason for r in dumps.bad_tuples(sl).collect()}
     assert bad == {3: "arity", 4: "arity", 6: "arity"}
+
+
+def read_made_up(spark, text):
+    rows = [("h.sql", i + 1, bytearray(s.encode("utf-8"))) for i, s in enumerate(text)]
+    return dump.statement_lines(spark.createDataFrame(rows, "dump_file string, line_no bigint, raw binary"), block_lines=3)
+
+
+# Made-up dump text: each layout holds the same two rows.
+LAYOUTS = {
+    "on the insert's line": ["insert into `t`(`a`,`b`) values (1,'x'),(2,'y');"],
+    "several on a line": ["insert into t(a,b) values", "(1,'x'),(2,'y');"],
+    "leading commas": ["insert into t(a,b) values", "(1,'x')", ",(2,'y')", ";"],
+    "values on its own line": ["insert into t (a, b)", "values", "(1,'x'),", "(2,'y');"],
+    "values before the first tuple": ["INSERT INTO `shop`.`t` (a, b)", "VALUES (1,'x'),", "(2,'y');"],
+    "no column list": ["create table t (", " `a` int,", " `b` text", ");", "insert into t values (1,'x'),", "(2,'y');"],
+    "the last definition above counts": [
+        "create table t (", " `b` text", ");", "create table t (", " `a` int,", " `b` text", ");",
+        "insert into t values (1,'x'),(2,'y');", "create table t (", " `c` int", ");"],
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_tuples_are_found_in_every_layout(spark, layout):
+    lines = read_made_up(spark, LAYOUTS[layout])
+    got = collect(dump.ingest_values(dump.parse_tuples(lines)), ["table_name", "column_no", "column_name", "value"])
+    assert got == Counter([("t", 1, "a", "1"), ("t", 2, "b", "x"), ("t", 1, "a", "2"), ("t", 2, "b", "y")])
+    assert dumps.bad_tuples(lines).count() == 0
+    assert [r.tuples for r in dumps.table_inventory(lines).collect()] == [2]
+    assert [r.actual for r in dumps.loadable_counts(lines).collect()] == [2]
+
+
+def test_text_that_is_no_tuple_is_reported(spark):
+    # Made-up dump text: no columns known, a literal over two lines (its insert seems not to
+    # end), text after a tuple, and an insert from a query.
+    lines = read_made_up(spark, [
+        "insert into u values (1);", "insert into t(a) values (1),('two", "lines'),(3);",
+        "insert into t(a) values (2) as new;", "insert into t(a) select 1;", "insert into t(a) values", "-- (4),",
+        "(now()), ('a(b'), ('');"])
+    bad = collect(dumps.bad_tuples(lines), ["line_no", "reason"])
+    assert bad == Counter({(1, "arity"): 1, (2, "unterminated"): 2, (3, "unterminated"): 1,
+                           (4, "unreadable"): 1, (5, "unreadable"): 1})
+    good = collect(dump.ingest_values(dump.parse_tuples(lines)), ["line_no", "value"])
+    assert good == Counter([(4, "2"), (8, "now()"), (8, "a(b"), (8, "")])
+
+
+def test_unusual_line_separators_stay_in_values(spark):
+    # Made-up dump text.
+    lines = read_made_up(spark, ["insert into t(a) values", "('x\u2028y'),", "('x\u0085y'),", "('\\\u2028');"])
+    assert collect(dump.ingest_values(dump.parse_tuples(lines)), ["value"]) == Counter(
+        [("x\u2028y",), ("x\u0085y",), ("\u2028",)])
+
+
+def test_orders_convert_without_a_table_definition(spark):
+    # Made-up dump text.
+    lines = read_made_up(spark, [
+        "insert into orders(orderNumber,orderDate,requiredDate,shippedDate,status,comments,customerNumber) values",
+        "(1,'2020-01-02','2020-01-05',NULL,'Shipped','fine',7),", "(2,'0000-00-00','2020-01-05',NULL,'Shipped',NULL,'x');"])
+    rows = {r.order_number: r for r in dumps.typed_orders(lines).collect()}
+    assert rows[1].errors == [] and rows[1].status == "Shipped" and rows[1].customer_number == 7
+    assert rows[2].errors == ["orderDate", "customerNumber"]
