@@ -19,19 +19,14 @@ from relsnap.sources.tables import read_table
 def basket_pairs(orderdetails: DataFrame, min_orders: int = 50) -> DataFrame:
     """Product pairs bought on the same order at least ``min_orders`` times.
 
-    A pair can only reach the threshold if each of its products does, so
-    baskets are first cut to products on at least ``min_orders`` orders (an
-    exact pruning step, not a cap).  Pairs are then formed per order with a
-    self-join on order_number; adaptive execution splits any order whose
-    basket is unusually large.
+    Pairs are formed per order with a self-join on order_number; adaptive
+    execution splits any order whose basket is unusually large.
     """
     baskets = orderdetails.where(F.col("product_code").isNotNull()).select(
         "order_number", "product_code").distinct()
     per_product = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders_a"))
-    frequent = per_product.where(F.col("orders_a") >= min_orders).select("product_code")
-    kept = baskets.join(frequent, "product_code")
-    a = kept.select("order_number", F.col("product_code").alias("product_a"))
-    b = kept.select("order_number", F.col("product_code").alias("product_b"))
+    a = baskets.select("order_number", F.col("product_code").alias("product_a"))
+    b = baskets.select("order_number", F.col("product_code").alias("product_b"))
     pairs = (a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
              .where(F.col("orders_both") >= min_orders))
@@ -136,16 +131,19 @@ def revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     Monthly revenue per line is fitted with Spark's regression aggregates
     (regr_slope, regr_intercept) over the month index; the fit is one small
     aggregation per line, and the forecast months are generated from it.
-    Months without sales count as zero revenue between a line's first and
-    last month.
+    Every line is forecast from the last month with any sale. Months without
+    sales count as zero revenue from a line's first month on, so the trend of
+    a discontinued line falls. Sales of unknown products are a line of their
+    own, without a name.
     """
     known = fact.where(F.col("order_date").isNotNull())
     month_idx = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("mi")
     monthly = known.groupBy(match_key("product_line").alias("line_key"), month_idx).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("rev"))
-    span = monthly.groupBy("line_key").agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
-    grid = span.select("line_key", F.explode(F.sequence("lo", "hi")).alias("mi"))
-    filled = grid.join(monthly, ["line_key", "mi"], "left").fillna(0.0, ["rev"])
+    last_month = monthly.select(F.max("mi")).scalar()
+    zeros = monthly.groupBy("line_key").agg(F.min("mi").alias("lo")).select(
+        "line_key", F.explode(F.sequence("lo", last_month)).alias("mi"), F.lit(0.0).alias("rev"))
+    filled = monthly.unionByName(zeros).groupBy("line_key", "mi").agg(F.sum("rev").alias("rev"))
     fit = filled.groupBy("line_key").agg(
         F.regr_slope("rev", "mi").alias("slope"), F.regr_intercept("rev", "mi").alias("icpt"),
         F.avg("rev").alias("mean"), F.max("mi").alias("last"), F.count(F.lit(1)).alias("months"))
@@ -153,7 +151,8 @@ def revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     target = F.col("last") + F.col("step")
     pred = F.when(F.col("months") >= 2, F.col("icpt") + F.col("slope") * target).otherwise(F.col("mean"))
     month = F.make_date((target / 12).cast("int"), (target % 12 + 1).cast("int"), F.lit(1))
-    return ahead.join(line_labels(fact), "line_key", "left").select(
+    labels = line_labels(fact).withColumnRenamed("line_key", "label_key")
+    return ahead.join(labels, F.col("line_key").eqNullSafe(F.col("label_key")), "left").select(
         "product_line", month.alias("month"), F.col("step").cast("int").alias("months_ahead"),
         F.greatest(pred, F.lit(0.0)).cast(REVENUE).alias("forecast_revenue"),
         F.col("months").cast("int").alias("history_months"))

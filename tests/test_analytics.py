@@ -1,3 +1,6 @@
+import datetime
+from decimal import Decimal
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +88,18 @@ def test_forecast_has_horizon_per_line(spark):
     lines = {r.product_line for r in rows}
     assert len(rows) == 3 * len(lines)
     assert all(r.forecast_revenue is not None and r.forecast_revenue >= 0 for r in rows)
+
+
+def test_forecast_follows_known_monthly_amounts(spark):
+    # Made-up sales: a line that grows by 10 a month, one that stopped, and unknown products.
+    months = [datetime.date(2020, m, 15) for m in range(9, 13)]
+    rows = [("Ships", d, Decimal(100 + 10 * i)) for i, d in enumerate(months)]
+    rows += [("Trains", months[0], Decimal(90)), ("Trains", months[1], Decimal(30))]
+    rows += [(None, d, Decimal(50)) for d in months]
+    fact = spark.createDataFrame(rows, "product_line string, order_date date, amount decimal(20,2)")
+    got = {(r.product_line, r.month.isoformat()): float(r.forecast_revenue) for r in a.revenue_forecast(fact, 2).collect()}
+    assert got == {
+        ("Ships", "2021-01-01"): 140.0, ("Ships", "2021-02-01"): 150.0,
+        # 90, 30, 0, 0 falls below zero.
+        ("Trains", "2021-01-01"): 0.0, ("Trains", "2021-02-01"): 0.0,
+        (None, "2021-01-01"): 50.0, (None, "2021-02-01"): 50.0}
