@@ -6,6 +6,10 @@ by the minimum covariance determinant: the estimate comes from those documents t
 together, so the junk in a group can't stretch it. Documents far from the centre, by Mahalanobis
 distance, are rejected.
 
+Few documents make a shaky estimate. So the documents of its language, and behind them all documents, add
+to each group's estimate with a fixed weight. It decides in small groups and is lost in large ones, without a
+size at which the rule changes.
+
 Null and empty texts have zero counts and fail the length rule. Repeated rows are judged alike, as
 the verdict depends only on the row's text, language and source and on the group's estimate. Null
 languages and sources form groups of their own. An empty table gives an empty result.
@@ -35,9 +39,10 @@ FEATURES = ("word_length", "symbols", "stutter", "repeated_words", "capitals")
 #: Share of a group's documents that its estimate rests on.
 CORE_SHARE = 0.75
 CORE_STEPS = 3
-#: Groups with fewer documents are judged together, as one group; if that is still as small, by the
-#: fixed rules alone.
-MIN_GROUP = 200
+#: A language adds to the estimate of each of its sources as much as so many documents, and all documents add
+#: as much to each language's. The weight must exceed MAX_DISTANCE, or a document alone in its group could never
+#: be an outlier.
+PRIOR_DOCUMENTS = 50
 #: Least standard deviation of each feature. A feature that is the same in a whole group would
 #: otherwise make every small departure an outlier. Repeated passages get more room, as a fixed rule limits
 #: them already.
@@ -127,52 +132,76 @@ def _moments(features: Column) -> Column:
     return F.array(F.count(F.lit(1)).cast("double"), *sums)
 
 
-def _origin() -> Column:
-    """One key for a language and source; nulls stay apart from empty strings."""
-    return F.to_json(F.struct("lang", "source"))
+def _keys() -> Column:
+    """Keys of all documents, of a row's language, and of its language and source; nulls stay apart from empty strings."""
+    return F.array(F.lit(""), *(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["lang"], ["lang", "source"])))
+
+
+def _steady(levels: Column) -> list[Column]:
+    """Sums, each with its count first, of all documents, a language and a source: each with its share of the one before."""
+    def add(own: Column, wider: Column) -> Column:
+        return F.zip_with(own, wider, lambda x, y: x + PRIOR_DOCUMENTS * y / wider[0])
+
+    language = add(levels[1], levels[0])
+    return [levels[0], language, add(levels[2], language)]
 
 
 def fit_groups(described: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates from rows of lang, source and features.
 
-    Returns origin, estimate and scale, one row per language and source; groups too small for an estimate
-    share one, or have no row. `described` is read several times, so it should be stored. Every step
+    Returns origin, estimate and scale, one row per language and source. All documents and each language have
+    estimates of their own on the way. `described` is read several times, so it should be stored. Every step
     only sums over the rows of a group, so groups of any size are summed before the shuffle.
     """
-    rows = described.select(_origin().alias("origin"), "features")
-    pools = cut_lineage(rows.groupBy("origin").count().select(
-        "origin", F.when(F.col("count") >= MIN_GROUP, F.col("origin")).otherwise("").alias("pool")))
-    rows = rows.join(pools, "origin").drop("origin")
+    rows = described.select(_keys().alias("keys"), "features").withColumn("origin", F.col("keys")[2])
+    origins = cut_lineage(rows.select("origin", F.col("keys")[1].alias("language")).distinct())
+
+    def by_origin(values: DataFrame, name: str) -> DataFrame:
+        """From (key, value): each origin with the values of all documents, its language and itself."""
+        values = cut_lineage(values)
+        everything = values.where("key = ''").select(F.col("value").alias("all"))
+        return origins.join(values.select(F.col("key").alias("language"), F.col("value").alias("wide")), "language").join(
+            values.select(F.col("key").alias("origin"), F.col("value").alias("own")), "origin").crossJoin(
+            F.broadcast(everything)).select("origin", F.array("all", "wide", "own").alias(name))
+
+    def measure(fits: DataFrame, *more: str) -> DataFrame:
+        """Each row three times, with its distance from the centre of each of its keys."""
+        distances = F.array(*(_distance(F.col("features"), F.col("estimates")[i]) for i in range(3)))
+        measured = rows.join(fits, "origin").withColumn("distance", distances)
+        return measured.select("features", F.explode(F.arrays_zip(F.col("keys").alias("key"), "distance", *more)).alias("m")).select("features", "m.*")
 
     # Begin with distances from the medians, in units of the least spread.
     p = len(FEATURES)
-    start = rows.groupBy("pool").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*(F.percentile_approx(F.col("features")[i], 0.5, 1000) for i in range(p))).alias("middle"))
-    units = [1 / s ** 2 if i == j else 0.0 for i, s in enumerate(LEAST_SPREAD) for j in range(p)]
-    estimates = start.where(F.col("n") >= MIN_GROUP).select(
-        "pool", F.concat("middle", F.array(*map(F.lit, units))).alias("estimate"))
-    for step in range(CORE_STEPS + 1):
-        estimates = cut_lineage(estimates)
-        measured = rows.join(estimates, "pool").withColumn("distance", _distance(F.col("features"), F.col("estimate")))
-        cuts = measured.groupBy("pool").agg(F.percentile_approx("distance", [CORE_SHARE, 0.5], 1000).alias("cut"))
-        if step == CORE_STEPS:
-            scale = F.greatest(F.col("cut")[1] / _MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")
-            return cut_lineage(pools.join(estimates.join(cuts, "pool").select("pool", "estimate", scale), "pool").drop("pool"))
-        core = measured.join(cuts, "pool").where(F.col("distance") <= F.col("cut")[0])
-        estimates = core.groupBy("pool").agg(_moments(F.col("features")).alias("moments")).select(
-            "pool", _centre_and_inverse("moments").alias("estimate"))
+    n = F.count(F.lit(1)).cast("double")
+    start = rows.select("features", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.array(n, *(n * F.percentile_approx(F.col("features")[i], 0.5, 1000) for i in range(p))).alias("value"))
+    units = F.array(*(F.lit(1 / s ** 2 if i == j else 0.0) for i, s in enumerate(LEAST_SPREAD) for j in range(p)))
+    fits = by_origin(start, "sums").select("origin", F.array(*(
+        F.concat(F.array(*(m[i + 1] / m[0] for i in range(p))), units) for m in _steady(F.col("sums")))).alias("estimates"))
+    for _ in range(CORE_STEPS):
+        fits = cut_lineage(fits)
+        cuts = measure(fits).groupBy("key").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("value"))
+        core = measure(fits.join(by_origin(cuts, "cut"), "origin"), "cut").where("distance <= cut")
+        sums = core.groupBy("key").agg(_moments(F.col("features")).alias("value"))
+        fits = by_origin(sums, "sums").select("origin", F.array(*map(_centre_and_inverse, _steady(F.col("sums")))).alias("estimates"))
+    fits = cut_lineage(fits)
+    # Half of the documents should lie within the median distance. How far they miss it is averaged as a logarithm.
+    excess = F.log(F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN_DISTANCE, F.lit(1.0)))
+    scales = by_origin(measure(fits).groupBy("key").agg(F.array(n, n * excess).alias("value")), "sums")
+    own = _steady(F.col("sums"))[2]
+    return cut_lineage(fits.join(scales, "origin").select(
+        "origin", F.col("estimates")[2].alias("estimate"), F.exp(own[1] / own[0]).alias("scale")))
 
 
 def judge(described: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add base_failed, outlier_distance (null: no estimate) and kept to rows with a column `statistics`."""
+    """Add base_failed, outlier_distance and kept to rows with a column `statistics`."""
     fits = groups.select("origin", F.struct("estimate", "scale").alias("fit"))
     s, fit = F.col("statistics"), F.col("fit")
     failed = (s.n_words < MIN_WORDS) | (100 * s.n_repeat_words > MAX_REPEATED_PERCENT * s.n_words)
     distance = _distance(s.features, fit.estimate) / fit.scale
-    return described.withColumn("origin", _origin()).join(fits, "origin", "left").select(
+    return described.withColumn("origin", _keys()[2]).join(fits, "origin").select(
         *described.columns, failed.alias("base_failed"), distance.alias("outlier_distance")).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("outlier_distance", F.lit(0.0)) <= MAX_DISTANCE))
+        "kept", ~F.col("base_failed") & (F.col("outlier_distance") <= MAX_DISTANCE))
 
 
 def assess_documents(docs: DataFrame) -> DataFrame:

@@ -39,6 +39,18 @@ def test_outliers_are_rejected_and_prose_is_kept(documents):
     assert passed.columns == table.columns and passed.count() == 400
 
 
+def test_documents_of_small_groups_are_judged_in_their_group(spark):
+    """Made-up texts: few documents for each source, one of them shouted, and a rare language with long words."""
+    rng = random.Random(4)
+    rows = [(_prose(rng, 80), "en", f"site {i % 12}", True) for i in range(120)]
+    rows += [(_prose(rng, 80).upper().replace(" ", "!# "), "en", f"site {i}", False) for i in range(0, 12, 3)]
+    rows += [(_prose(rng, 80).upper().replace(" ", "!# "), "en", None, False)]
+    rows += [(" ".join("".join(rng.choices(_WORDS, k=3)) for _ in range(60)), "xx", "web", True) for _ in range(8)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string, good boolean")
+    judged = quality_rules.assess_documents(table).join(table.select("doc_id", "good"), "doc_id").collect()
+    assert len(judged) == len(rows) and [r["doc_id"] for r in judged if r["kept"] != r["good"]] == []
+
+
 def test_small_and_empty_tables_use_the_fixed_rules(documents):
     rng = random.Random(1)
     assert [r["kept"] for r in quality_rules.assess_documents(documents([_prose(rng, 50), "short"])).orderBy("doc_id").collect()] == [True, False]
