@@ -25,12 +25,16 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-#: Candidates by kind. `value` is the part that would be secret.
+#: Candidates by kind. `value` is the part that would be secret, however long. A private key ends with its END line, or
+#: without one where its header lines and base64 text end.
 PATTERNS = {
+    "private_key": (
+        r"(?P<value>-----BEGIN [A-Z0-9 ]*+(?:(?<=PRIVATE KEY)|(?<=PRIVATE KEY BLOCK))-----(?:"
+        r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z0-9 ]*+-----"
+        r"|(?:\s*+[A-Za-z-]++: [^\n]*+)*+[A-Za-z0-9+/=\s\\]*+))"),
     "cloud_key": r"(?<![A-Za-z0-9])(?P<value>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])",
-    "provider_token": r"(?<![A-Za-z0-9])(?P<value>(?:gh[opsu]_|glpat-|xox[abprs]-|sk_live_|sk-)[A-Za-z0-9_-]{16,255})",
-    "private_key": r"(?P<value>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,8000}(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
-    "assigned": r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s{0,3}(?:=|:)\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,255})",
+    "provider_token": r"(?<![A-Za-z0-9])(?P<value>(?:gh[opsu]_|glpat-|xox[abprs]-|sk_live_|sk-)[A-Za-z0-9_-]{16,}(?:\.[A-Za-z0-9_-]+)*)",
+    "assigned": r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\"']?\s{0,3}(?:=|:)\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,})",
 }
 #: A text without any of these has no candidate, which a plain search tells sooner than the patterns.
 _MARKS = re.compile(r"AKIA|ASIA|gh[opsu]_|glpat-|xox|sk[-_]|-----BEGIN|[=:]")
