@@ -3,8 +3,9 @@
 Four kinds have a format of their own: e-mail addresses, IP addresses, payment card numbers and
 telephone numbers. These finds are the seeds of a bootstrapped search for identifiers that no format
 covers, such as a telephone number without a country code. The words before a seed are its context. Contexts
-and the identifiers found in them form a graph, in which both are scored in turn: a context by the share
-of its identifiers that are known to be of a kind, an identifier by the contexts it occurs in. What
+and the identifiers found in them form a graph, in which both are scored in turn: a context by how many of
+its identifiers are known to be of a kind and how many can't be, an identifier by the contexts it occurs in.
+Identifiers that may be of the kind but aren't known count neither way, as they are what is looked for. What
 stands in contexts of high confidence is reported as well.
 
 Everything is expressed in Spark's own functions, so texts never leave the JVM. The patterns use possessive
@@ -34,8 +35,14 @@ _MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 #: Words with a digit or an @, with their neighbours of that sort: possible identifiers.
 _CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 
+#: Dates, also with a time, and numbers with decimals or thousands.
+_DATE_OR_AMOUNT = (
+    r"^(?:(?:1[89]|20)[0-9]{2}([-/.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:(?:1[89]|20)[0-9]{2}|[0-9]{2}))(?:[ T].*)?$"
+    r"|^[0-9]+\.[0-9]+$|^[0-9]{1,3}(?:\.[0-9]{3})+$|^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$|^(?:1[89]|20)[0-9]{2} ?[-/] ?(?:1[89]|20)[0-9]{2}$")
+
 ROUNDS = 3
-#: A context counts from this share of known identifiers on, and with so many different ones.
+#: A context counts from this share of known identifiers among the known and the contradicting ones on, and with so many
+#: different known ones.
 MIN_CONFIDENCE = 0.9
 MIN_SEEDS = 5
 CONTEXT_CHARS = 60
@@ -97,17 +104,30 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.transform(_matches(text, _CANDIDATE), described))
 
 
+def _plausible(value: Column) -> Column:
+    """For each kind, whether a value without its format may still be of it."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    number = value.rlike(r"^[(+]?[0-9][0-9 ()./-]*$") & ~value.rlike(_DATE_OR_AMOUNT)
+    address = value.rlike(r"(?i)^[0-9a-f]*([.:])[0-9a-f]*\1[0-9a-f.:]*$") & ~value.rlike(_DATE_OR_AMOUNT)
+    return F.array(value.contains("@"), address & (digits >= 4), number & digits.between(12, 19), number & digits.between(7, 15))
+
+
 def _score_contexts(candidates: DataFrame) -> DataFrame:
     """(context, kind) of high confidence, from rows of value, contexts and kind (null: not known)."""
     edges = cut_lineage(candidates.select(F.explode("contexts").alias("context"), "value", "kind").where("context != ''").distinct())
-    sizes = edges.groupBy("context").agg(F.count_distinct("value").alias("values"))
     seeds = edges.where("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
+    links = edges.select("context", "value").distinct()
+    known = seeds.groupBy("value").agg(F.collect_set("kind").alias("kinds"))
+    # Known identifiers of other kinds speak against a kind, and so do values that can't be of it.
+    possible = F.when(F.col("kinds").isNull(), _plausible(F.col("value"))).otherwise(
+        F.array(*(F.array_contains("kinds", kind) for kind in range(len(KINDS)))))
+    against = cut_lineage(links.join(known, "value", "left").select("context", possible.alias("possible")).groupBy("context").agg(
+        F.array(*(F.count_if(~F.col("possible")[kind]) for kind in range(len(KINDS)))).alias("against")))
     scores = seeds
     for _ in range(ROUNDS):
-        links = edges.select("context", "value").distinct()
         contexts = cut_lineage(links.join(scores, "value").groupBy("context", "kind").agg(
-            F.sum("score").alias("known"), F.count(F.lit(1)).alias("n")).join(sizes, "context").where(
-            F.col("n") >= MIN_SEEDS).select("context", "kind", (F.col("known") / F.col("values")).alias("confidence")).where(
+            F.sum("score").alias("known"), F.count(F.lit(1)).alias("n")).join(against, "context").where(
+            F.col("n") >= MIN_SEEDS).select("context", "kind", (F.col("known") / (F.col("known") + F.col("against")[F.col("kind")])).alias("confidence")).where(
             F.col("confidence") >= MIN_CONFIDENCE))
         # An identifier is in doubt only as far as all of its contexts are.
         reached = links.join(contexts, "context").groupBy("value", "kind").agg(
@@ -128,11 +148,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     inside = F.filter("formatted", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     each = each.withColumn("kind", F.get(inside, 0)["kind"]).drop("formatted")
     contexts = _score_contexts(each)
-    # An unseen identifier must at least have what all identifiers of its kind have.
-    digits = F.length(F.regexp_replace("value", "[^0-9]", ""))
-    plausible = F.when(F.col("found") == 0, F.col("value").contains("@")).otherwise(digits >= 7)
     unseen = each.where("kind is null and value != ''").select("row", "start", "end", "value", F.explode("contexts").alias("context"))
-    found = unseen.join(contexts.withColumnRenamed("kind", "found"), "context").where(plausible).groupBy("row").agg(
+    found = unseen.join(contexts.withColumnRenamed("kind", "found"), "context").where(_plausible(F.col("value"))[F.col("found")]).groupBy("row").agg(
         F.collect_set(F.struct(F.col("found").alias("kind"), "start", "end")).alias("unseen"))
     return searched.join(found, "row", "left").select(
         "doc_id", "formatted", F.array_sort(F.concat("formatted", F.coalesce("unseen", F.array().cast(SPAN)))).alias("spans"))
