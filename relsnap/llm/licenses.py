@@ -1,7 +1,7 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences. Each is normalised and looked up among known licence sentences, which
-gives it an identifier. The sequence of identifiers is then matched against licence rules, in order: the
+A text is cut into sentences. Each is normalised and searched for known licence sentences, which
+gives it an identifier for each one that it holds, such as two for a choice of licences. The sequence of identifiers is then matched against licence rules, in order: the
 first rule that matches at a position wins and takes its sentences. Known sentences that no rule takes
 are reported as unknown licences, so that somebody looks at them.
 
@@ -18,18 +18,19 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-_UNDER = (r"(?:licensed|released|distributed|published|available|provided|covered)"
-          r"(?: \w+){0,3} (?:under|by)(?: the)?(?: terms of)?(?: the)? ")
-#: Known sentences, as patterns for normalised text. The first that occurs in a sentence names it.
+#: What leads to the name of a licence. Further names in the same sentence need no such words.
+_UNDER = (r"(?P<under>(?:licensed|released|distributed|redistributed?|modify|modified|published|available|provided|covered)"
+          r"(?: \w+){0,3} (?:under|by)(?: the)?(?: terms of)?(?: either| both| one)?(?: of)?(?: the)? )?\b")
+#: Known sentences, as patterns for normalised text. Where two overlap, the first counts.
 SENTENCES = {
     "spdx": r"spdx[ -]license[ -]identifier (?P<name>[a-z0-9.+-]+)",
-    "gpl-reference": _UNDER + r"gnu (?P<kind>lesser |library |affero )?general public license(?:.{0,20}? version | v)? ?(?P<version>[0-9.]*[0-9])?(?P<later>.{0,60}any later version)?",
+    "gpl-reference": _UNDER + r"gnu (?P<kind>lesser |library |affero )?general public license(?: as published by the free software foundation(?: inc)?)?(?:(?:(?! or | and ).){0,20}? version | v)? ?(?P<version>[0-9.]*[0-9])?(?P<later>.{0,60}any later version)?",
     "gpl-later": r"either version (?P<version>[0-9.]*[0-9]).{0,40}any later version",
-    "apache-reference": _UNDER + r"apache (?:software )?license(?: version)? ?(?P<version>[0-9.]*[0-9])?",
+    "apache-reference": _UNDER + r"apache(?: (?:software )?license|(?=[ -][0-9]))(?: version| v)?[ -]?(?P<version>[0-9.]*[0-9])?",
     "mozilla-reference": r"mozilla public license(?: version| v\.?)? ?(?P<version>[0-9.]*[0-9])?",
-    "cc-reference": r"(?:" + _UNDER + r")(?:a )?(?:cc|creative commons) (?P<terms>zero|0|by(?:[ -](?:nc|sa|nd))*|attribution(?:[ -](?:noncommercial|sharealike|noderivatives|noderivs))*)(?: license)? ?(?P<version>[0-9.]*[0-9])?",
-    "mit-reference": _UNDER + r"(?:mit|expat|x11) license",
-    "bsd-reference": _UNDER + r"(?P<clauses>[0-4])?[ -]?(?:clause )?(?:new |modified |simplified )?bsd(?: license)?",
+    "cc-reference": _UNDER + r"(?:a )?(?:cc|creative commons)[ -]?(?P<terms>zero|0|by(?:[ -](?:nc|sa|nd))*|attribution(?:[ -](?:noncommercial|sharealike|noderivatives|noderivs))*)(?: license)? ?(?P<version>[0-9.]*[0-9])?",
+    "mit-reference": _UNDER + r"(?:(?:mit|expat|x11) license|mit(?= or (?:the )?(?:apache|gnu|bsd|mozilla|isc))|(?<= or )mit\b)",
+    "bsd-reference": _UNDER + r"(?P<clauses>[0-4])?[ -]?(?:clause )?(?:new |modified |simplified )?bsd\b(?: license)?",
     "isc-reference": _UNDER + r"isc license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
@@ -39,7 +40,9 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-names": r"neither the names? of .{0,120} may be used to endorse or promote",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "unlicense": r"free and unencumbered software released into the public domain",
+    "public-domain": r"(?:released|placed|dedicated|put|is|are)(?: (?!not )\w+){0,3} (?:in|into|to) the public domain",
     "reserved": r"all rights reserved",
 }
 #: Rules in order: the sentence identifiers that make up a licence, and its name. Identifiers that end
@@ -58,6 +61,8 @@ RULES = (
     (("bsd-reference",), "BSD-{clauses:3}-Clause"),
     (("isc-reference",), "ISC"),
     (("spdx",), "{name:unknown}"),
+    (("unlicense",), "Unlicense"),
+    (("public-domain",), "Public-Domain"),
 )
 #: Sentences that mean nothing by themselves.
 _SUPPORTING = {"as-is", "no-liability", "reserved", "gpl-later"}
@@ -82,13 +87,20 @@ def sentences(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
-def identify(sentence: str) -> tuple[str, dict[str, str | None]] | None:
-    """The identifier of a known sentence, with what varies in it, such as a version."""
+def identify(sentence: str) -> list[tuple[str, dict[str, str | None]]]:
+    """The identifiers of the known sentences in this one, in order, with what varies in them, such as a version."""
     plain = " ".join(_CLEAN.sub(" ", sentence.lower()).split())
+    found: list[tuple[int, int, str, dict[str, str | None]]] = []
     for name, pattern in _KNOWN.items():
-        if found := pattern.search(plain):
-            return name, found.groupdict()
-    return None
+        for match in pattern.finditer(plain):
+            if all(match.end() <= start or match.start() >= end for start, end, _, _ in found):
+                found.append((*match.span(), name, match.groupdict()))
+    known, led = [], False
+    for _, _, name, values in sorted(found, key=lambda f: f[0]):
+        led = led or bool(values.get("under"))
+        if led or "under" not in values:
+            known.append((name, values))
+    return known
 
 
 def _title(template: str, values: dict[str, str | None]) -> str:
@@ -120,7 +132,7 @@ def recognise(text: str | None) -> list[tuple[str, int, int]]:
     """(licence, start, end) in code points, in order."""
     if not text or not _LIKELY.search(text):
         return []
-    known = [(*what, start, end) for start, end in sentences(text) if (what := identify(text[start:end]))]
+    known = [(*what, start, end) for start, end in sentences(text) for what in identify(text[start:end])]
     names, found, at = [k[0] for k in known], [], 0
     while at < len(known):
         for rule, title in RULES:
