@@ -1,8 +1,8 @@
 """Extract the main text of web pages with rules for blocks of text, in two passes.
 
 A page is cut into blocks at its block-level tags. Blocks inside navigation, headers, footers, forms and
-the like are dropped by their tags or by what their class, id and role say. The first pass then decides on
-each other block by its length, its share of link text and its density of stop words. Short blocks stay
+the like are dropped by their tags or by what their class, id and role say. Where the page marks its article, all
+other blocks in it are the text. Elsewhere the first pass decides on each block by its length, its share of link text and its density of stop words. Short blocks stay
 undecided, and in the second pass take the label of the nearest decided ones.
 
 Null and empty pages, and pages without text, give an empty text. Unclosed tags are closed where their
@@ -141,17 +141,14 @@ def main_text(html: str | None) -> str:
     found = list(blocks(html or ""))
     # Where the page marks its article, everything else is around it.
     if any(article and not heading for _, _, heading, article in found):
-        found = [b for b in found if b[3]]
-        marked = True
-    else:
-        marked = False
+        return "\n".join(text for text, _, _, article in found if article)
     labels: list[bool | None] = []
     for text, link_density, heading, _ in found:
         if link_density > MAX_LINK_DENSITY:
             labels.append(False)
         elif heading or len(text) < SHORT_CHARS:
             labels.append(None)
-        elif marked or len(text) >= 2 * LONG_CHARS or _stop_density(text) >= MIN_STOP_DENSITY:
+        elif len(text) >= 2 * LONG_CHARS or _stop_density(text) >= MIN_STOP_DENSITY:
             labels.append(True)
         else:
             labels.append(None if len(text) < LONG_CHARS else False)
@@ -172,7 +169,6 @@ def main_text(html: str | None) -> str:
                 label = labels[after]
             else:
                 label = labels[before]
-            label = label or marked and block[1] <= MAX_LINK_DENSITY
         if label:
             kept.append(block[0])
     return "\n".join(kept)
