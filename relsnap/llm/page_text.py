@@ -48,6 +48,7 @@ LONG_CHARS = 140
 SHORT_CHARS = 60
 MAX_LINK_DENSITY = 0.4
 MIN_STOP_DENSITY = 0.12
+_SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMING = re.compile(r"(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
@@ -134,7 +135,7 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool, bool]]:
 
 def _stop_density(text: str) -> float:
     words = [w.strip(".,;:!?()\"'").lower() for w in text.split()]
-    return sum(w in STOP_WORDS for w in words) / len(words)
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
 
 
 def main_text(html: str | None) -> str:
@@ -142,6 +143,9 @@ def main_text(html: str | None) -> str:
     # Where the page marks its article, everything else is around it.
     if any(article and not heading for _, _, heading, article in found):
         return "\n".join(text for text, _, _, article in found if article)
+    # Stop words tell nothing about pages in other languages; there, length and whole sentences do.
+    running = " ".join(text for text, link_density, _, _ in found if len(text) >= SHORT_CHARS and link_density <= MAX_LINK_DENSITY)
+    listed = _stop_density(running) >= MIN_STOP_DENSITY
     labels: list[bool | None] = []
     for text, link_density, heading, _ in found:
         if link_density > MAX_LINK_DENSITY:
@@ -150,8 +154,10 @@ def main_text(html: str | None) -> str:
             labels.append(None)
         elif len(text) >= 2 * LONG_CHARS or _stop_density(text) >= MIN_STOP_DENSITY:
             labels.append(True)
-        else:
+        elif listed:
             labels.append(None if len(text) < LONG_CHARS else False)
+        else:
+            labels.append(True if len(text) >= LONG_CHARS or text.endswith(_SENTENCE_ENDS) else None)
     # The nearest decided block before and after each undecided one; the one after wins a tie, as
     # headings belong to what follows.
     decided = [i for i, label in enumerate(labels) if label is not None]
