@@ -1,7 +1,7 @@
 """Extract the main text of web pages with rules for blocks of text, in two passes.
 
 A page is cut into blocks at its block-level tags. Blocks inside navigation, headers, footers, forms and
-the like are dropped by their tags or by what their class, id and role say. Where the page marks its article, all
+the like are dropped by their tags or by what their class, id and role say, unless that names a wrapper of the article. Where the page marks its article, all
 other blocks in it are the text. Elsewhere the first pass decides on each block by its length, its share of link text and its density of stop words. Short blocks stay
 undecided, and in the second pass take the label of the nearest decided ones.
 
@@ -28,6 +28,8 @@ _FURNITURE_NAME = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu|"
     r"breadcrumbs?|sidebar|footer|masthead|site-header|comments?|replies|respond|disqus|related|share|sharing|social|widget|toolbar|"
     r"pagination|complementary|contentinfo|search)(?:$|[\s_-])")
+#: Names that tell what a wrapper has beside its content, not what it is.
+_STATE_NAME = re.compile(r"(?i)(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*")
 BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hgroup hr html legend li main nav ol p pre section summary table tbody td tfoot th thead title tr ul
@@ -55,37 +57,39 @@ _NAMING = re.compile(r"(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^'
 
 
 class Block:
-    __slots__ = ("parts", "linked", "heading", "article")
+    __slots__ = ("parts", "heading", "article")
 
     def __init__(self, heading: bool, article: bool):
-        self.parts: list[str] = []
-        self.linked = 0
+        self.parts: list[tuple[str, bool, int]] = []  # text, whether it is linked, and the number of the named part around it
         self.heading, self.article = heading, article
 
 
 def blocks(html: str) -> Iterator[tuple[str, float, bool, bool]]:
     """(text, link density, is a heading, is inside an article) of each block outside the site's own parts."""
-    opened: list[tuple[str, bool]] = []  # tag, and whether it hides its content
-    hidden = links = articles = at = 0
+    opened: list[tuple[str, bool, int]] = []  # tag, whether it hides its content, and the named part around it
+    hidden = links = articles = at = named_part = 0
     block = Block(False, False)
-
-    def finished() -> Iterator[tuple[str, float, bool, bool]]:
-        text = " ".join(unescape("".join(block.parts)).split())
-        if text:
-            yield text, min(1.0, block.linked / len(text)), block.heading, block.article
+    found = [block]
+    # Parts named like furniture, by number: the one around each, and its running text. Number 0 is the page.
+    around, running = [0], [0]
+    marked: list[list[int]] = []  # the named part around each outermost article, and the article's running text
 
     def close(down_to: int) -> None:
-        nonlocal hidden, links, articles
+        nonlocal hidden, links, articles, named_part
         while len(opened) > down_to:
-            tag, hides = opened.pop()
+            tag, hides, named_part = opened.pop()
             hidden -= hides
             links -= tag == "a"
             articles -= tag in ("article", "main")
 
     def add(text: str) -> None:
         if not hidden and text:
-            block.parts.append(text)
-            block.linked += len(text) if links else 0
+            block.parts.append((text, links > 0, named_part))
+            if not links:
+                length = len(text.strip())
+                running[named_part] += length
+                if articles:
+                    marked[-1][1] += length
 
     while match := _TOKEN.search(html, at):
         add(html[at:match.start()])
@@ -97,9 +101,9 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool, bool]]:
             if tag == "br":
                 add("\n")
             else:
-                yield from finished()
                 heading = not closing and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
                 block = Block(heading, articles > 0)
+                found.append(block)
         if closing:
             for i in range(len(opened) - 1, -1, -1):
                 if opened[i][0] == tag:
@@ -122,15 +126,37 @@ def blocks(html: str) -> Iterator[tuple[str, float, bool, bool]]:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
         named = " ".join(filter(None, (x for m in _NAMING.findall(attributes) for x in m)))
-        hides = tag in HIDDEN or tag in FURNITURE or tag == "header" and not articles or bool(
-            named and tag not in ("html", "body", "main", "article") and _FURNITURE_NAME.search(named))
-        opened.append((tag, hides))
+        hides = tag in HIDDEN or tag in FURNITURE or tag == "header" and not articles
+        opened.append((tag, hides, named_part))
+        if named and tag not in ("html", "body", "main", "article") and _FURNITURE_NAME.search(_STATE_NAME.sub(" ", named)):
+            around.append(named_part)
+            running.append(0)
+            named_part = len(around) - 1
+        if tag in ("article", "main") and not articles:
+            marked.append([named_part, 0])
         hidden += hides
         links += tag == "a"
         articles += tag in ("article", "main")
         block.article = articles > 0
     add(html[at:])
-    yield from finished()
+
+    # A part around the article, or without one around most of the running text, is a wrapper, whatever its name.
+    shown = [True] + [False] * (len(around) - 1)
+    if marked:
+        part = max(marked, key=lambda m: m[1])[0]
+        while part:
+            shown[part], part = True, around[part]
+    else:
+        for part in range(len(around) - 1, 0, -1):
+            running[around[part]] += running[part]
+        shown[1:] = [2 * length > running[0] for length in running[1:]]
+    for part in range(1, len(around)):
+        shown[part] = shown[part] and shown[around[part]]
+    for block in found:
+        parts = [(text, linked) for text, linked, part in block.parts if shown[part]]
+        text = " ".join(unescape("".join(text for text, _ in parts)).split())
+        if text:
+            yield text, min(1.0, sum(len(t) for t, linked in parts if linked) / len(text)), block.heading, block.article
 
 
 def _stop_density(text: str) -> float:
