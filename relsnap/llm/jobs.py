@@ -81,7 +81,7 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
 def _quality_model(spark: SparkSession, folder: str) -> quality_classifier.CompressionModel:
     """Fitted to the labelled documents outside the held-out fold."""
     labels = _table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality_classifier.fit(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality_classifier.fit(_table(spark, folder, "documents"), labels)
 
 
 def _held_out() -> Column:

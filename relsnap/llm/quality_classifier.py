@@ -25,9 +25,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
-#: Most labelled texts of each class that are used for fitting: half for the dictionaries, half for the
-#: curve. They are chosen by a hash of their text, and texts longer than MAX_TRAINING_CHARS are passed over.
+#: About so many labelled texts of each class are used for fitting: half for the dictionaries, half for the
+#: curve. They are chosen by a hash of their id, and texts longer than MAX_TRAINING_CHARS are passed over.
 MAX_TRAINING_TEXTS = 2000
+_HASH_PLACES = 1 << 30
 MAX_TRAINING_CHARS = 50_000
 #: Dictionaries of each class, their size, and how often texts are dealt anew to the one that suits them.
 DICTIONARIES = 4
@@ -124,30 +125,38 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return w[0] / width, w[1] - w[0] * centre / width
 
 
-def fit(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> CompressionModel:
-    """Fit to rows of text and label (1: good, 0: bad); other rows are ignored.
+def fit(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> CompressionModel:
+    """Fit to documents(doc_id, text) that labels(doc_id, label) marks as good (1) or bad (0).
 
-    At most 2 * max_texts texts reach the driver. If a class has too few texts for a dictionary, every
+    The ids are chosen from the labels alone, by a hash; only their texts are then read, about
+    2 * max_texts of them, whatever the size of the tables. If a class has too few texts for a dictionary, every
     text gets the share of good labels as its score.
     """
-    usable = labelled.where(F.length("text").between(1, MAX_TRAINING_CHARS) & F.col("label").isin(0, 1))
-    totals = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    chosen = {
-        label: [r["text"] for r in usable.where(F.col("label") == label).select("text", F.xxhash64("text").alias("h"))
-                .orderBy("h", "text").limit(max_texts).collect()]
-        for label in (0, 1)
-    }
-    good_share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
-    good, bad = (build_dictionaries(chosen[label][::2]) for label in (1, 0))
+    usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    totals = {0: 0, 1: 0} | {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_PLACES))
+    limit = F.when(F.col("label") == 1, _share(max_texts, totals[1])).otherwise(_share(max_texts, totals[0]))
+    chosen = usable.where(place < limit).select("doc_id", "label").distinct()
+    # One text for each id, so that a repeated row or id weighs no more than any other.
+    held = documents.select("doc_id", "text").where(F.length("text").between(1, MAX_TRAINING_CHARS)).join(
+        F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
+    chosen_texts = {label: [r["text"] for r in sorted(held) if r["label"] == label] for label in (0, 1)}
+    good_share = (totals[1] + 0.5) / (sum(totals.values()) + 1)
+    good, bad = (build_dictionaries(chosen_texts[label][::2]) for label in (1, 0))
     if not good or not bad:
         return CompressionModel((), (), 0.0, float(np.log(good_share / (1 - good_share))))
     scorer = Scorer(CompressionModel(good, bad, 0.0, 0.0))
-    unseen = [(scorer.difference(t), label, totals[label] / len(texts)) for label, texts in chosen.items() for t in texts[1::2]]
+    unseen = [(scorer.difference(t), label, totals[label] / len(texts)) for label, texts in chosen_texts.items() for t in texts[1::2]]
     x, y, weight = map(np.array, zip(*unseen, strict=True))
     slope, offset = _fit_curve(x, y, weight / weight.mean())
     return CompressionModel(good, bad, float(slope), float(offset))
 
 
+def _share(wanted: int, total: int) -> int:
+    """How many of the hash's places hold about `wanted` of `total` rows."""
+    return _HASH_PLACES if total <= wanted else round(_HASH_PLACES * wanted / total)
+
+
 def quality_score(model: CompressionModel, text: Column) -> Column:
     """The probability that a text is good."""
     @F.pandas_udf(DoubleType())

@@ -1,8 +1,9 @@
+import os
 import random
 
 from pyspark.sql import functions as F
 
-from relsnap.llm import quality_classifier, quality_rules
+from relsnap.llm import jobs, quality_classifier, quality_rules
 
 _WORDS = "the of and river stone over under bright walking garden letter seven window carry slowly morning".split()
 
@@ -62,7 +63,8 @@ def test_classifier_on_unseen_texts(spark):
     rng = random.Random(8)
     bad = (lambda: " | ".join(rng.choices(_WORDS, k=80)), lambda: _prose(rng, 90).upper())
     rows = [(_prose(rng, 90), 1) if i % 2 else (rng.choice(bad)(), 0) for i in range(1000)]
-    model = quality_classifier.fit(spark.createDataFrame(rows[:700], "text string, label int"))
+    learnt = spark.createDataFrame([(i, *r) for i, r in enumerate(rows[:700])], "doc_id long, text string, label int")
+    model = quality_classifier.fit(learnt.drop("label"), learnt.drop("text"))
     scores = spark.createDataFrame(rows[700:], "text string, label int").select("label", quality_classifier.quality_score(model, F.col("text")).alias("s")).collect()
     assert sum((r["s"] >= 0.5) == (r["label"] == 1) for r in scores) / len(scores) > 0.95
     odd = spark.createDataFrame([("",), (None,)], "text string").select(quality_classifier.quality_score(model, F.col("text")).alias("s")).collect()
@@ -70,5 +72,17 @@ def test_classifier_on_unseen_texts(spark):
 
 
 def test_classifier_without_labels(spark):
-    model = quality_classifier.fit(spark.createDataFrame([], "text string, label int"))
-    assert quality_classifier.Scorer(model).score("any text") == 0.5
+    documents, labels = spark.createDataFrame([(1, "a text")], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, label int")
+    assert quality_classifier.Scorer(quality_classifier.fit(documents, labels)).score("any text") == 0.5
+
+
+def test_classifier_ranks_held_out_documents(spark):
+    """At least 98 of 100 pairs of a good and a bad document that it has not seen get their scores in the right order."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    marks = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    rows = jobs.quality_scores_job(spark, folder).where("held_out").join(marks, "doc_id").where("quality is not null").orderBy("score").collect()
+    bad_below = right = 0
+    for r in rows:
+        bad_below += r["quality"] == 0
+        right += bad_below if r["quality"] == 1 else 0
+    assert bad_below > 50 and right >= 0.98 * bad_below * (len(rows) - bad_below)
