@@ -15,6 +15,7 @@ once each. An empty table gives an empty result.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -24,6 +25,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 MAX_TOKENS = 2048
 #: Attention masks are built per segment, so their number is limited.
@@ -97,6 +99,9 @@ class Packer:
         self.sequence += 1
 
 
+#: White space of at least so many characters in a row is too much for the fast library's pattern.
+LONG_GAP = 100_000
+_GAP = re.compile(r"\s+")
 #: How byte-level tokenizers of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -116,6 +121,25 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class ByteLevelEncoder:
+    """Token ids of a text. The pattern of the fast library gives up on very long runs of white space;
+    texts that hold one go to the `tokenizers` library, which is built when the first of them appears."""
+
+    def __init__(self, tokenizer_json: str):
+        self.content = tokenizer_json
+        self.fast = byte_level_encoding(tokenizer_json)
+        self.patient: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < LONG_GAP or all(m.end() - m.start() < LONG_GAP for m in _GAP.finditer(text)):
+            return self.fast.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        if self.patient is None:
+            self.patient = Tokenizer.from_str(self.content)
+            self.patient.no_truncation()
+            self.patient.no_padding()
+        return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.int32)
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, closing_id: int, limits: Limits | None = None, digest: bool = False) -> DataFrame:
     """Pack docs(doc_id, text) as plain training text, where every token bears loss.
 
@@ -127,12 +151,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, closing_id: int, limits
 
     closing = np.array([closing_id], np.int32)
 
-    def encode(encoding: tiktoken.Encoding, batch: pd.DataFrame) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+    def encode(encoder: ByteLevelEncoder, batch: pd.DataFrame) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            ids = np.concatenate([encoding.encode_to_numpy(text or "", allowed_special="all").view(np.int32), closing])
+            ids = np.concatenate([encoder.encode(text or ""), closing])
             yield None if pd.isna(doc_id) else int(doc_id), ids, np.ones(len(ids), np.int8)
 
-    return pack_examples(docs.select("doc_id", "text"), lambda: byte_level_encoding(tokenizer_json), encode, limits, digest)
+    return pack_examples(docs.select("doc_id", "text"), lambda: ByteLevelEncoder(tokenizer_json), encode, limits, digest)
 
 
 def pack_examples(rows: DataFrame, prepare: Callable, encode: Callable, limits: Limits, digest: bool = False) -> DataFrame:

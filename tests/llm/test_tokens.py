@@ -23,6 +23,13 @@ def test_word_tokens_equal_the_library_s(tokenizer_file):
         assert own.decode(np.array(ids, "<u4")).decode() == library.decode(ids, skip_special_tokens=False)
 
 
+def test_very_long_white_space(tokenizer_file):
+    content = tokenizer_file("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_str(content), packing.ByteLevelEncoder(content)
+    for text in (" " * 2_000_000, "a" + " " * 2_000_000 + "b", "word\n" * 30_000, "x" + "\n\t " * 70_000 + "y  z"):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_token_once(documents, tokenizer_file):
     content = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(content)
