@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from relsnap.llm import licenses, near_duplicates, packing, page_text, personal_data, quality_classifier, quality_rules, secrets, vector_search, word_bpe
+from relsnap.llm import (
+    filter_audit, licenses, near_duplicates, packing, page_text, personal_data, quality_classifier, quality_rules, secrets, sharding, vector_search, word_bpe)
+from relsnap.session import scratch_dir
 
 #: Environment variable with the folder of tokenizer files.
 TOKENIZERS = "TOKENIZER_DIR"
 CLOSING_ID = 1
+SHARDS = 24
 KEEP_SCORE = 0.3
 #: Documents of one fold in HELD_OUT_FOLDS are never learned from, so the classifier can be measured on them.
 HELD_OUT_FOLDS = 5
@@ -106,6 +109,21 @@ def licences_job(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents").select("doc_id", licenses.find_licences(F.col("text")).alias("licences"))
 
 
+def sharded_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there; shards hold nearly the same number of bytes."""
+    text = F.coalesce("text", F.lit(""))
+    documents = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_records(documents, "doc_id", "size", SHARDS, scratch_dir(spark, "slot-map"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes, in every order of them and for each language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return quality_rules.keep_well_formed(docs)
