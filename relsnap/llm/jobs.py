@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from relsnap.llm import (
-    filter_audit, licenses, near_duplicates, packing, page_text, personal_data, quality_classifier, quality_rules, secrets, sharding, vector_search, word_bpe)
+    filter_audit, hard_negatives, licenses, near_duplicates, packing, page_text, personal_data, quality_classifier, quality_rules, secrets, sharding, vector_search, word_bpe)
 from relsnap.session import scratch_dir
 
 #: Environment variable with the folder of tokenizer files.
@@ -109,6 +109,13 @@ def licences_job(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents").select("doc_id", licenses.find_licences(F.col("text")).alias("licences"))
 
 
+def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, what is hard to tell from each of its five best positives. Every seventh label is taken to be wrong."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", label.alias("label"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
 def sharded_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document and its place there; shards hold nearly the same number of bytes."""
     text = F.coalesce("text", F.lit(""))
