@@ -64,13 +64,18 @@ def truncation_check(stmt_lines: DataFrame) -> DataFrame:
 
 
 def bad_tuples(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
-    """Tuples rejected for their shape, with the reason and value counts, and text that is no tuple."""
+    """Tuples rejected for their shape, with the reason and value counts."""
     t = dump.tuple_status(dump.parse_tuples(stmt_lines, schema))
-    return t.where(~F.col("loadable")).select(
+    return t.where(~F.col("loadable") & F.col("is_tuple")).select(
         "dump_file", "line_no", "table_name", "reason",
         F.col("expected").cast("int").alias("expected"), F.col("found").cast("int").alias("found"))
 
 
+def unreadable_text(stmt_lines: DataFrame, schema: DataFrame | None = None) -> DataFrame:
+    """Where inserts hold text that is no tuple."""
+    return dump.parse_tuples(stmt_lines, schema).where(~F.col("is_tuple")).select("dump_file", "line_no", "table_name")
+
+
 # ---------------------------------------------------------------------------
 # Typed conversion of tuples
 
