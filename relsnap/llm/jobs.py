@@ -14,12 +14,20 @@ from relsnap.session import scratch_dir
 TOKENIZERS = "TOKENIZER_DIR"
 CLOSING_ID = 1
 SHARDS = 24
+#: Texts that a Python worker takes at a time. Spark's default suits short rows; that many long texts take too much memory.
+BATCH_TEXTS = 500
 KEEP_SCORE = 0.3
 #: Documents of one fold in HELD_OUT_FOLDS are never learned from, so the classifier can be measured on them.
 HELD_OUT_FOLDS = 5
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name in ("documents", "pages"):
+        _bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -133,6 +141,7 @@ def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
+    _bound_batches(spark)
     return quality_rules.keep_well_formed(docs)
 
 
@@ -143,18 +152,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each family of near duplicates."""
+    _bound_batches(spark)
     return near_duplicates.keep_first(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts, and count the characters anew where that changed something."""
+    _bound_batches(spark)
     forest = secrets.Forest.train(spark, secrets.example_findings())
-    found = docs.withColumn("_findings", secrets.find_secrets(forest, F.col("text"), F.col("source")))
-    masked = found.withColumn("text", secrets.mask_secrets(F.col("text"), F.col("_findings")))
-    length = F.when(F.size("_findings") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    # The findings' name is longer than any column's, so it can't be one of them.
+    name = "_".join(["findings", *docs.columns])
+    found = docs.withColumn(name, secrets.find_secrets(forest, F.col("text"), F.col("source")))
+    masked = found.withColumn("text", secrets.mask_secrets(F.col("text"), F.col(name)))
+    length = F.when(F.size(name) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", length).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into training sequences, with their tokens."""
+    _bound_batches(spark)
     return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), CLOSING_ID)

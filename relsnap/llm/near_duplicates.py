@@ -7,13 +7,12 @@ is rarely in a prefix.
 
 1. Count shingles over all documents, in a fixed number of counters, which give the order.
 2. Reduce each document to its set's size and fingerprint, its prefix and a small bitmap. Documents with
-   equal sets become one. Sets of equal size and prefix form a group, and only groups are matched on
-   prefix shingles; those that share one are expanded into their sets again.
-3. Compare every set with one set (the hub) for each prefix shingle they share. This joins large families
+   equal sets become one, and sets of equal size and prefix form a group.
+3. Compare every group that has a prefix shingle with one group (the shingle's hub). This joins large families
    of copies without forming their pairs.
-4. Form the remaining pairs: those that share a prefix shingle but are not yet in one component. Sizes,
-   positions in the prefix and bitmaps rule out nearly all that can't link.
-5. Read the texts of the pairs left and compare their whole sets. Components join the links.
+4. Form the remaining pairs of groups: those that share a prefix shingle but are not yet in one component.
+   Sizes, positions in the prefix and bitmaps rule out nearly all that can't link.
+5. Expand the pairs left into pairs of sets, read their texts and compare the whole sets. Components join the links.
 
 Filters only drop pairs that can't reach the threshold, so no link between components is lost.
 
@@ -39,7 +38,7 @@ from relsnap.session import cut_lineage
 #: Shingles are counted in 2**COUNTER_BITS counters, chosen by their fingerprint.
 COUNTER_BITS = 18
 BITMAP_LONGS = 16
-#: The bitmap folded to this length goes along with every prefix shingle; the whole one judges the pairs left.
+#: The bitmap folded to this length goes along with every group; the whole one judges the pairs of sets left.
 FOLDED_LONGS = 8
 #: Up to this many candidate ids (8 MB) are broadcast to pick their texts; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 500_000
@@ -113,13 +112,13 @@ def summarise(docs: DataFrame, counts: np.ndarray, percent: int, words: int) ->
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
 
 
-def _may_link(a: dict[str, Column], b: dict[str, Column], percent: int, longs: int = BITMAP_LONGS) -> Column:
-    """False only for sets that can't reach the threshold, judged by sizes and bitmaps of so many longs."""
-    total = a["size"] + b["size"]
-    apart = reduce(add, (F.bit_count(a[f"b{i}"].bitwiseXOR(b[f"b{i}"])) for i in range(longs)))
-    # At similarity p/100 and above, the sets differ in at most (100 - p) / (100 + p) of their sizes' sum.
-    return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
-            & ((100 + percent) * apart <= (100 - percent) * total))
+def _near_sizes(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _few_apart(apart: Column, total: Column, percent: int) -> Column:
+    """At similarity p/100 and above, sets differ in at most (100 - p) / (100 + p) of their sizes' sum."""
+    return (100 + percent) * apart <= (100 - percent) * total
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
@@ -173,11 +172,11 @@ def connect(links: DataFrame) -> DataFrame:
 def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """doc_id, size (distinct shingles) and component_id (smallest connected doc_id) of every row of docs."""
     documents = cut_lineage(summarise(docs, count_shingles(docs, words), percent, words))
-    # Of equal sets, the one with the smallest doc_id stands for all.
+    # Of equal sets, the one with the smallest doc_id stands for all. Sets are numbered as they are stored.
     sets = documents.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "size", "prefix", "bitmap")).alias("s"))
     sets = cut_lineage(sets.select(
-        F.col("set_id")[0].alias("id"), "set_id", "s.doc_id", "s.size", "s.prefix", F.xxhash64("s.size", "s.prefix").alias("group"),
+        F.monotonically_increasing_id().alias("id"), "set_id", "s.doc_id", "s.size", "s.prefix", F.xxhash64("s.size", "s.prefix").alias("group"),
         *(F.col("s.bitmap")[i].alias(f"b{i}") for i in range(BITMAP_LONGS))))
     found = cut_lineage(_links(docs, sets, percent, words))
     ids = sets.select("id", "doc_id")
@@ -192,42 +191,66 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 
 def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Links (a, b) that connect the sets like all links between them would."""
-    bitmap = [f"b{i}" for i in range(BITMAP_LONGS)]
-    groups = sets.groupBy("group").agg(F.min(F.struct("size", "prefix")).alias("g"), F.count(F.lit(1)).alias("members"))
-    narrow = groups.select("group", "members", F.col("g.size").cast("int").alias("size"), F.posexplode("g.prefix").alias("position", "shingle"))
-    common = narrow.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
-    shared = narrow.drop("members").join(common, "shingle").join(sets.select("group", "id"), "group").drop("group")
-    shared = cut_lineage(shared)
-    hubs = shared.groupBy("shingle").agg(F.min("id").alias("hub"))
-    shared = shared.join(hubs, "shingle")
-
-    def filtered(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("id").alias("a"), F.struct("size", *bitmap).alias("l"))
-        right = sets.select(F.col("id").alias("b"), F.struct("size", *bitmap).alias("r"))
-        return pairs.join(left, "a").join(right, "b").where(_may_link(F.col("l"), F.col("r"), percent)).select("a", "b")
-
-    to_hubs = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    first = cut_lineage(_similar(docs, cut_lineage(filtered(to_hubs)), sets, percent, words))
-
-    component = F.coalesce("component", "id").alias("component")
-    placed = shared.join(connect(first), "id", "left").select("id", "size", "position", "shingle", "hub", component)
-    main = placed.where("id = hub").select("shingle", F.col("component").alias("main"))
-    placed = placed.join(main, "shingle").drop("hub")
-    folded = [F.col(f"b{i}").bitwiseXOR(F.col(f"b{i + FOLDED_LONGS}")).alias(f"b{i}") for i in range(FOLDED_LONGS)]
-    # Shingles of which all sets are in one component by now need no more pairs.
-    apart = placed.where("component != main").select("shingle").distinct()
-    placed = cut_lineage(placed.join(apart, "shingle").join(sets.select("id", *folded), "id"))
-    left, right = placed.where("component != main").alias("l"), placed.alias("r")
-    l = {c: F.col(f"l.{c}") for c in placed.columns}
-    r = {c: F.col(f"r.{c}") for c in placed.columns}
-    # Every such pair has a side outside the main component; if both are, the smaller id goes left.
-    once = (r["component"] == r["main"]) | (l["id"] < r["id"])
+    longs = range(FOLDED_LONGS)
+    folded = sets.select("group", "id", "size", "prefix", *(F.col(f"b{i}").bitwiseXOR(F.col(f"b{i + FOLDED_LONGS}")).alias(f"f{i}") for i in longs))
+    # A bit that all members share is known for the whole group; the others rule nothing out.
+    groups = cut_lineage(folded.groupBy("group").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("members"), F.min(F.struct(F.col("size").cast("int").alias("size"), "prefix")).alias("g"),
+        *(F.bit_and(f"f{i}").alias(f"all{i}") for i in longs), *(F.bit_or(f"f{i}").alias(f"any{i}") for i in longs)))
+    entries = groups.select("group", "members", "g.size", F.size("g.prefix").alias("length"), F.posexplode("g.prefix").alias("position", "shingle"))
+    common = entries.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
+    shared = cut_lineage(entries.drop("members").join(common, "shingle"))
+
+    # The hub of a shingle is the group that shares most of its prefix: edits make shingles that no other text has, so the
+    # least edited text of a family links with more of the others than any other would.
+    shares = shared.groupBy("group").agg((F.count(F.lit(1)) / F.max("length")).alias("share"))
+    hubs = shared.join(shares, "group").groupBy("shingle").agg(F.max_by("group", F.struct("share", "group")).alias("hub"))
+    to_hubs = shared.join(hubs, "shingle").select("group", "hub").distinct().join(
+        groups.select(F.col("group").alias("hub"), F.col("first").alias("b"), F.col("g.size").alias("hub_size")), "hub")
+    inside = groups.where("members > 1").select("group", F.col("first").alias("b"), F.col("g.size").alias("hub_size"))
+    members = sets.select("group", F.col("id").alias("a"), "size")
+    pairs = to_hubs.select("group", "b", "hub_size").unionByName(inside).distinct().join(members, "group").where(
+        (F.col("a") != F.col("b")) & _near_sizes(F.col("size"), F.col("hub_size"), percent)).select("a", "b")
+    first = cut_lineage(_similar(docs, _filtered(pairs, sets, percent), sets, percent, words))
+
+    placed = cut_lineage(sets.select("group", "id").join(connect(first), "id", "left").select("group", "id", F.coalesce("component", "id").alias("component")))
+    pairs = _open_group_pairs(shared, hubs, groups, placed, percent)
+    left = placed.select("group", F.col("id").alias("a"), F.col("component").alias("x"))
+    right = placed.select(F.col("group").alias("other"), F.col("id").alias("b"), F.col("component").alias("y"))
+    pairs = pairs.join(left, "group").join(right, "other").where("x != y and (group != other or a < b)").select("a", "b")
+    return first.unionByName(_similar(docs, _filtered(pairs, sets, percent), sets, percent, words))
+
+
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that may link, judged by their whole bitmaps."""
+    bitmap = F.struct("size", *(f"b{i}" for i in range(BITMAP_LONGS)))
+    both = pairs.join(sets.select(F.col("id").alias("a"), bitmap.alias("l")), "a").join(sets.select(F.col("id").alias("b"), bitmap.alias("r")), "b")
+    apart = reduce(add, (F.bit_count(F.col(f"l.b{i}").bitwiseXOR(F.col(f"r.b{i}"))) for i in range(BITMAP_LONGS)))
+    return cut_lineage(both.where(_few_apart(apart, F.col("l.size") + F.col("r.size"), percent)).select("a", "b"))
+
+
+def _open_group_pairs(shared: DataFrame, hubs: DataFrame, groups: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (group, other) that share a prefix shingle, may hold links, and aren't wholly in one component yet."""
+    settled = placed.groupBy("group").agg(F.min("component").alias("component"), (F.min("component") != F.max("component")).alias("mixed"))
+    entries = shared.join(settled, "group")
+    main = hubs.join(settled, hubs["hub"] == settled["group"]).select("shingle", F.col("component").alias("main"))
+    entries = entries.join(main, "shingle").withColumn("outside", F.col("mixed") | (F.col("component") != F.col("main")))
+    # Shingles whose groups are all in one component by now need no more pairs.
+    unsettled = entries.where("outside").select("shingle").distinct()
+    longs = range(FOLDED_LONGS)
+    bits = groups.select("group", *(f"all{i}" for i in longs), *(f"any{i}" for i in longs))
+    entries = cut_lineage(entries.join(unsettled, "shingle").join(bits, "group"))
+    l, r = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in "lr")
+    # Every open pair has a side outside the main component; if both are, the smaller group goes left.
+    once = ~r["outside"] | (l["group"] <= r["group"])
+    opened = l["mixed"] | r["mixed"] | (l["component"] != r["component"])
     # What follows the shared shingle must suffice for the overlap that the threshold asks for.
     rest = F.least(l["size"] - l["position"], r["size"] - r["position"])
     enough = (100 + percent) * rest >= percent * (l["size"] + r["size"])
-    rows = left.join(right, (l["shingle"] == r["shingle"]) & (l["component"] != r["component"]) & once & enough & _may_link(l, r, percent, FOLDED_LONGS))
-    pairs = rows.select(l["id"].alias("a"), r["id"].alias("b")).distinct()
-    return first.unionByName(_similar(docs, cut_lineage(filtered(pairs)), sets, percent, words))
+    apart = reduce(add, (F.bit_count(l[f"all{i}"].bitwiseAND(F.bitwise_not(r[f"any{i}"])).bitwiseOR(r[f"all{i}"].bitwiseAND(F.bitwise_not(l[f"any{i}"])))) for i in longs))
+    rows = entries.where("outside").alias("l").join(entries.alias("r"), (l["shingle"] == r["shingle"]) & once & opened & enough
+                                                    & _near_sizes(l["size"], r["size"], percent) & _few_apart(apart, l["size"] + r["size"], percent))
+    return rows.select(l["group"].alias("group"), r["group"].alias("other")).distinct()
 
 
 def keep_first(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
