@@ -37,6 +37,7 @@ from relsnap.session import cut_lineage
 
 #: Shingles are counted in 2**COUNTER_BITS counters, chosen by their fingerprint.
 COUNTER_BITS = 18
+#: Bitmaps have at least so many longs, and at least a bit for each shingle, so that they tell long texts apart as well.
 BITMAP_LONGS = 16
 #: The bitmap folded to this length goes along with every group; the whole one judges the pairs of sets left.
 FOLDED_LONGS = 8
@@ -45,7 +46,7 @@ MAX_BROADCAST_IDS = 500_000
 
 _SUMMARY = StructType([
     StructField("size", LongType()), StructField("set_id", ArrayType(LongType())),
-    StructField("prefix", ArrayType(LongType())), StructField("bitmap", ArrayType(LongType())),
+    StructField("prefix", ArrayType(LongType())), StructField("folded", ArrayType(LongType())), StructField("bitmap", ArrayType(LongType())),
 ])
 
 
@@ -63,9 +64,10 @@ def _fingerprint(shingles: np.ndarray) -> list[int]:
 def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     """Bit i tells whether an odd number of shingles falls on i.
 
-    Two bitmaps differ in at most as many bits as the sets differ in shingles.
+    Two bitmaps of the same length differ in at most as many bits as the sets differ in shingles. The number of bits is
+    a power of two, so a bitmap is made half as long by comparing its halves bit by bit.
     """
-    bits = 64 * BITMAP_LONGS
+    bits = max(64 * BITMAP_LONGS, 1 << len(shingles).bit_length())
     odd = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -94,7 +96,7 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def summarise(docs: DataFrame, counts: np.ndarray, percent: int, words: int) -> DataFrame:
-    """doc_id, size, set_id, prefix and bitmap of each document."""
+    """doc_id, size, set_id, prefix, and the folded and the whole bitmap of each document."""
     rank = docs.sparkSession.sparkContext.broadcast(counts)
 
     @F.pandas_udf(_SUMMARY)
@@ -106,7 +108,9 @@ def summarise(docs: DataFrame, counts: np.ndarray, percent: int, words: int) ->
                 n = len(shingles)
                 first = n - (percent * n + 99) // 100 + 1 if n else 0
                 order = np.lexsort((shingles, rank.value[_counter(shingles)]))[:first]
-                rows.append((n, _fingerprint(shingles), shingles[order].view(np.int64), _parity_bitmap(shingles)))
+                bitmap = _parity_bitmap(shingles)
+                rows.append((n, _fingerprint(shingles), shingles[order].view(np.int64),
+                             np.bitwise_xor.reduce(bitmap.reshape(-1, FOLDED_LONGS)), bitmap))
             yield pd.DataFrame(rows, columns=_SUMMARY.names)
 
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
@@ -135,7 +139,8 @@ def _similar(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int, w
             # An id may stand for several texts; only the one that was summarised counts.
             yield pd.Series([s.view(np.int64) if _fingerprint(s) == list(e) else None for s, e in zip(found, expected, strict=True)])
 
-    held = cut_lineage(texts.select("id", whole_set("text", "set_id").alias("held")).where("held is not null").dropDuplicates(["id"]))
+    # Both joins use the sets as this grouping deals them out.
+    held = texts.select("id", whole_set("text", "set_id").alias("held")).where("held is not null").groupBy("id").agg(F.first("held").alias("held"))
     both = pairs.join(held.select(F.col("id").alias("a"), F.col("held").alias("left")), "a").join(
         held.select(F.col("id").alias("b"), F.col("held").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
@@ -170,14 +175,19 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """doc_id, size (distinct shingles) and component_id (smallest connected doc_id) of every row of docs."""
+    """doc_id, size (distinct shingles) and component_id (smallest connected doc_id) of every row of docs.
+
+    Documents link from a similarity of ``percent`` on, which must be over 50.
+    """
+    if percent <= 50:
+        raise ValueError("percent must be over 50")
     documents = cut_lineage(summarise(docs, count_shingles(docs, words), percent, words))
     # Of equal sets, the one with the smallest doc_id stands for all. Sets are numbered as they are stored.
     sets = documents.where("size > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "size", "prefix", "bitmap")).alias("s"))
+        F.min(F.struct("doc_id", "size", "prefix", "folded", "bitmap")).alias("s"))
     sets = cut_lineage(sets.select(
         F.monotonically_increasing_id().alias("id"), "set_id", "s.doc_id", "s.size", "s.prefix", F.xxhash64("s.size", "s.prefix").alias("group"),
-        *(F.col("s.bitmap")[i].alias(f"b{i}") for i in range(BITMAP_LONGS))))
+        "s.bitmap", *(F.col("s.folded")[i].alias(f"f{i}") for i in range(FOLDED_LONGS))))
     found = cut_lineage(_links(docs, sets, percent, words))
     ids = sets.select("id", "doc_id")
     found = found.join(ids.withColumnsRenamed({"id": "a", "doc_id": "x"}), "a").join(
@@ -192,9 +202,8 @@ def link_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFr
 def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Links (a, b) that connect the sets like all links between them would."""
     longs = range(FOLDED_LONGS)
-    folded = sets.select("group", "id", "size", "prefix", *(F.col(f"b{i}").bitwiseXOR(F.col(f"b{i + FOLDED_LONGS}")).alias(f"f{i}") for i in longs))
     # A bit that all members share is known for the whole group; the others rule nothing out.
-    groups = cut_lineage(folded.groupBy("group").agg(
+    groups = cut_lineage(sets.groupBy("group").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("members"), F.min(F.struct(F.col("size").cast("int").alias("size"), "prefix")).alias("g"),
         *(F.bit_and(f"f{i}").alias(f"all{i}") for i in longs), *(F.bit_or(f"f{i}").alias(f"any{i}") for i in longs)))
     entries = groups.select("group", "members", "g.size", F.size("g.prefix").alias("length"), F.posexplode("g.prefix").alias("position", "shingle"))
@@ -223,9 +232,17 @@ def _links(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFr
 
 def _filtered(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that may link, judged by their whole bitmaps."""
-    bitmap = F.struct("size", *(f"b{i}" for i in range(BITMAP_LONGS)))
-    both = pairs.join(sets.select(F.col("id").alias("a"), bitmap.alias("l")), "a").join(sets.select(F.col("id").alias("b"), bitmap.alias("r")), "b")
-    apart = reduce(add, (F.bit_count(F.col(f"l.b{i}").bitwiseXOR(F.col(f"r.b{i}"))) for i in range(BITMAP_LONGS)))
+    held = F.struct("size", "bitmap")
+    both = pairs.join(sets.select(F.col("id").alias("a"), held.alias("l")), "a").join(sets.select(F.col("id").alias("b"), held.alias("r")), "b")
+    length = F.least(F.size("l.bitmap"), F.size("r.bitmap"))
+
+    def shortened(bitmap: str) -> Column:
+        """Sizes of a pair are close, so one bitmap is at most twice as long as the other."""
+        halves = F.zip_with(F.slice(bitmap, 1, length), F.slice(bitmap, length + 1, length), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bitmap) == length, F.col(bitmap)).otherwise(halves)
+
+    bits = F.zip_with(shortened("l.bitmap"), shortened("r.bitmap"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
     return cut_lineage(both.where(_few_apart(apart, F.col("l.size") + F.col("r.size"), percent)).select("a", "b"))
 
 
