@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from relsnap.functions.text import match_key, rtrim_spaces
 from relsnap.plans.customers import customer_rfm, order_totals
-from relsnap.plans.sales import REVENUE, customer_attributes, line_labels, sales_fact_from
+from relsnap.plans.sales import REVENUE, customer_attributes, sales_fact_from
+from relsnap.session import cut_lineage
 from relsnap.sources.tables import read_table
 
 
@@ -136,10 +137,11 @@ def revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     a discontinued line falls. Sales of unknown products are a line of their
     own, without a name.
     """
-    known = fact.where(F.col("order_date").isNotNull())
     month_idx = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("mi")
-    monthly = known.groupBy(match_key("product_line").alias("line_key"), month_idx).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("rev"))
+    # Stored, as a row per month and spelling is little and several steps need it.
+    cells = cut_lineage(fact.groupBy(match_key("product_line").alias("line_key"), rtrim_spaces("product_line").alias("product_line"), month_idx).agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("_amount")))
+    monthly = cells.where(F.col("mi").isNotNull()).groupBy("line_key", "mi").agg(F.sum("_amount").cast("double").alias("rev"))
     last_month = monthly.select(F.max("mi")).scalar()
     zeros = monthly.groupBy("line_key").agg(F.min("mi").alias("lo")).select(
         "line_key", F.explode(F.sequence("lo", last_month)).alias("mi"), F.lit(0.0).alias("rev"))
@@ -151,7 +153,7 @@ def revenue_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     target = F.col("last") + F.col("step")
     pred = F.when(F.col("months") >= 2, F.col("icpt") + F.col("slope") * target).otherwise(F.col("mean"))
     month = F.make_date((target / 12).cast("int"), (target % 12 + 1).cast("int"), F.lit(1))
-    labels = line_labels(fact).withColumnRenamed("line_key", "label_key")
+    labels = cells.groupBy(F.col("line_key").alias("label_key")).agg(F.min("product_line").alias("product_line"))
     return ahead.join(labels, F.col("line_key").eqNullSafe(F.col("label_key")), "left").select(
         "product_line", month.alias("month"), F.col("step").cast("int").alias("months_ahead"),
         F.greatest(pred, F.lit(0.0)).cast(REVENUE).alias("forecast_revenue"),

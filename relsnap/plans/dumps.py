@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from relsnap.functions.casts import convert_literal, declared_parts, literal_problem
 from relsnap.operators.reconcile import reconcile, summarize
+from relsnap.session import cut_lineage
 from relsnap.sources import dump
+from relsnap.sources.dump_files import numbered_tuples, read_dump_lines
+from relsnap.sources.files import publish
 from relsnap.sources.tables import read_table
 from relsnap.spec import ORDER_HEADERS
 
@@ -156,6 +159,23 @@ def typed_orders(stmt_lines: DataFrame, schema: DataFrame | None = None) -> Data
         F.transform(conversion, lambda x: x["column"]).alias("errors"))
 
 
+# ---------------------------------------------------------------------------
+# Folders of dump files
+
+
+def ingest_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """One row per value of every tuple in a folder of dump files, compressed or not and in any layout.
+
+    Tuples that can't be used are reported under ``out``: file, insert, tuple, line and reason.
+    """
+    tuples = cut_lineage(numbered_tuples(read_dump_lines(spark, folder)))
+    publish(tuples.where("reason is not null").select("dump_file", "insert_no", "tuple_no", "line_no", "table_name", "reason"), f"{out}/rejected")
+    return tuples.where("reason is null").select(
+        "dump_file", "insert_no", "tuple_no", "table_name", F.posexplode(F.arrays_zip("columns", "values")).alias("n", "v")).select(
+        "dump_file", "insert_no", "tuple_no", "table_name", (F.col("n") + 1).cast("int").alias("column_no"),
+        F.col("v.columns").alias("column_name"), F.col("v.values").alias("value"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: (spark, folder) -> DataFrame
 

@@ -274,30 +274,35 @@ def top_customers(fact: DataFrame, k: int = 20) -> DataFrame:
 def top_products_by_line(fact: DataFrame, k: int = 5) -> DataFrame:
     """The k best-selling products by revenue within each product line, ties included."""
     known = fact.where(F.col("_product_found"))
-    # A product's name is fixed per product code in the model, so it is a
-    # grouping key and the aggregate stays hash-based.
-    per_product = known.groupBy(match_key("product_line").alias("line_key"), "product_code",
-                                "product_name").agg(
+    # A product's name and line are fixed per product code in the model, so they are
+    # grouping keys and the aggregate stays hash-based. Labels and ranks come from its small result.
+    per_product = known.groupBy(match_key("product_line").alias("line_key"), rtrim_spaces("product_line").alias("_spelling"),
+                                "product_code", "product_name").agg(
         F.sum("amount").cast(REVENUE).alias("revenue"),
         F.sum("quantity_ordered").cast("bigint").alias("units"),
     )
-    rank = F.rank().over(Window.partitionBy("line_key").orderBy(F.desc_nulls_last("revenue")))
-    ranked = per_product.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-    return ranked.join(line_labels(fact), "line_key", "left").select(
+    line = Window.partitionBy("line_key")
+    rank = F.rank().over(line.orderBy(F.desc_nulls_last("revenue")))
+    ranked = per_product.withColumns({"rank": rank.cast("int"), "product_line": F.min("_spelling").over(line)})
+    return ranked.where((F.col("rank") <= k)).select(
         "product_line", "product_code", "product_name", "revenue", "units", "rank")
 
 
 def yoy_line_growth(fact: DataFrame) -> DataFrame:
-    """Revenue per product line and year, against the same line's previous year."""
-    known = fact.where(F.col("_order_found"))
-    per_year = known.groupBy(match_key("product_line").alias("line_key"), "order_year").agg(
-        F.sum("amount").cast(REVENUE).alias("revenue"))
+    """Revenue per product line and year, against the same line's previous year.
+
+    One pass over the model sums up each spelling and year; all else works on that small result.
+    """
+    cells = fact.groupBy(match_key("product_line").alias("line_key"), rtrim_spaces("product_line").alias("_spelling"), "order_year", "_order_found").agg(
+        F.sum("amount").alias("_revenue"))
+    named = cells.withColumn("product_line", F.min("_spelling").over(Window.partitionBy("line_key")))
+    per_year = named.where(F.col("_order_found")).groupBy("line_key", "product_line", "order_year").agg(F.sum("_revenue").cast(REVENUE).alias("revenue"))
     prev = F.sum("revenue").over(
         Window.partitionBy("line_key").orderBy("order_year").rangeBetween(-1, -1))
     with_prev = per_year.withColumn("prev_revenue", prev.cast(REVENUE))
     growth = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), None).otherwise(
         F.col("revenue").cast("double") / F.col("prev_revenue").cast("double") - 1)
-    return with_prev.join(line_labels(fact), "line_key", "left").select(
+    return with_prev.select(
         "product_line", F.col("order_year").cast("int").alias("order_year"), "revenue",
         "prev_revenue", growth.alias("growth"))
 

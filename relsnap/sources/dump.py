@@ -43,6 +43,9 @@ QUOTED = r"'(?:[^'\\]++|\\(?s:.)|'')*+'"
 # One value of a tuple, anchored to the end of the previous match (\G), so
 # text the pattern cannot read stops the match instead of being skipped.
 VALUE_TOKEN = r"\G(?:^|,)\s*(" + QUOTED + r"|[^,'\s]*+)\s*"
+# A whole tuple of nulls, numbers and quoted literals.
+PLAIN_VALUE = r"\s*+(?:" + QUOTED + r"|(?i:null)|[-+]?[0-9.]++(?:[eE][-+]?[0-9]++)?)\s*+"
+PLAIN_TUPLE = r"^\(" + PLAIN_VALUE + r"(?:," + PLAIN_VALUE + r")*+\)$"
 # The next tuple of an insert, or else all text that is left.  A value may hold one function call.
 PLAIN = QUOTED + r"|[^'()]++"
 NEXT_TUPLE = r"\G[\s,;]*+(\((?:" + PLAIN + r"|\((?:" + PLAIN + r")*+\))*+\)|[^\s,;](?s:.*))"
@@ -74,7 +77,8 @@ def _ends_statement(text: Column) -> Column:
     code = _without_literals(text)
     comment = F.ltrim(text).startswith("--") | F.ltrim(text).startswith("#")
     open_quote = F.instr(code, "'") > 0
-    return ~comment & ~open_quote & code.rlike(r";\s*$")
+    # Few lines end with ';', so most are told apart without looking at their literals.
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith(";") & ~comment & ~open_quote & code.rlike(r";\s*$")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -248,6 +252,7 @@ def insert_lines(stmt_lines: DataFrame, schema: DataFrame | None = None) -> Data
         # VALUE_TOKEN matches only back to back from the start, so removing
         # them leaves exactly the text the values did not cover.
         (is_tuple & closed & (F.regexp_replace(inner, VALUE_TOKEN, "") == "")).alias("parsed"),
+        piece.rlike(PLAIN_TUPLE).alias("well_formed"),
         "terminated", "repaired",
     )
 
@@ -337,10 +342,11 @@ def declared_schema(stmt_lines: DataFrame) -> DataFrame:
 def read_declared_schema(dump_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """``declared_schema`` of raw dump lines.
 
-    Only the lines that start, end or define something are scanned, so the
-    tuples' text is read but neither shuffled nor sorted.
+    Only the lines that start, end or define something are scanned. Lines of
+    tuples are dropped by their first character, before they are decoded.
     """
     t = F.col("text")
     defines = t.rlike(COLUMN_DEF) | t.rlike(KEY_DEF)
-    marks = classify_lines(decode_lines(dump_lines)).where(defines | F.col("_hdr").isNotNull() | F.col("_term"))
+    others = dump_lines.where(~F.ltrim(F.col("raw").cast("string")).startswith("("))
+    marks = classify_lines(decode_lines(others)).where(defines | F.col("_hdr").isNotNull() | F.col("_term"))
     return declared_schema(_scan(marks.withColumn("text", F.when(defines, t)), block_lines))

@@ -37,7 +37,9 @@ def ingest_batch(batch: DataFrame, out: str) -> None:
     stmt_lines = dump.statement_lines(lines)
     values = dump.ingest_values(dump.parse_tuples(stmt_lines))
     publish(values, f"{out}/values", ["dump_file"], mode="overwrite", dynamic=True)
-    publish(bad_tuples(stmt_lines), f"{out}/quarantine", ["dump_file"], mode="overwrite", dynamic=True)
+    # A row without a reason for each file replaces what an earlier version of it had here, also if no tuple is bad now.
+    files = lines.select("dump_file").distinct()
+    publish(bad_tuples(stmt_lines).unionByName(files, allowMissingColumns=True), f"{out}/quarantine", ["dump_file"], mode="overwrite", dynamic=True)
 
 
 def start_dump_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> StreamingQuery:
@@ -54,3 +56,8 @@ def ingested_values(spark: SparkSession, out: str) -> DataFrame:
     schema = ("line_no bigint, table_name string, column_no int, column_name string, "
               "value string, dump_file string")
     return spark.read.schema(schema).parquet(f"{out}/values").select(*VALUES_COLUMNS)
+
+
+def quarantined_tuples(spark: SparkSession, out: str) -> DataFrame:
+    """The tuples that can't be used in the files ingested so far, with the reason."""
+    return spark.read.parquet(f"{out}/quarantine").where("reason is not null")

@@ -271,8 +271,8 @@ def test_text_that_is_no_tuple_is_reported(spark):
         "insert into t(a) values (2) as new;", "insert into t(a) select 1;", "insert into t(a) values", "-- (4),",
         "(now()), ('a(b'), ('');"])
     bad = collect(dumps.bad_tuples(lines), ["line_no", "reason"])
-    assert bad == Counter({(1, "arity"): 1, (2, "unterminated"): 2, (3, "unterminated"): 1,
-                           (4, "unreadable"): 1, (5, "unreadable"): 1})
+    assert bad == Counter({(1, "arity"): 1, (2, "unterminated"): 2})
+    assert collect(dumps.unreadable_text(lines), ["line_no"]) == Counter([(3,), (4,), (5,)])
     good = collect(dump.ingest_values(dump.parse_tuples(lines)), ["line_no", "value"])
     assert good == Counter([(4, "2"), (8, "now()"), (8, "a(b"), (8, "")])
 
