@@ -2,8 +2,9 @@
 
 A text is cut into sentences. Each is normalised and searched for known licence sentences, which
 gives it an identifier for each one that it holds, such as two for a choice of licences. The sequence of identifiers is then matched against licence rules, in order: the
-first rule that matches at a position wins and takes its sentences. Known sentences that no rule takes
-are reported as unknown licences, so that somebody looks at them.
+first rule that matches at a position wins and takes its sentences. The whole text of a licence begins with its title
+and takes the mentions of itself and its relatives that follow. Known sentences that no rule takes
+are reported as unknown licences, so that somebody looks at them. A version that isn't given stays open.
 
 Null and empty texts have no licences. A text is read whole, and a licence that occurs twice is reported
 twice. The findings depend on the text alone, so repeated rows get the same ones.
@@ -23,6 +24,12 @@ _UNDER = (r"(?P<under>(?:licensed|released|distributed|redistributed?|modify|mod
           r"(?: \w+){0,3} (?:under|by)(?: the)?(?: terms of)?(?: either| both| one)?(?: of)?(?: the)? )?\b")
 #: Known sentences, as patterns for normalised text. Where two overlap, the first counts.
 SENTENCES = {
+    "gnu-title": r"^(?:the )?gnu (?P<kind>lesser |library |affero )?general public license version (?P<version>[0-9.]*[0-9])(?: [0-9]+)? [a-z]+ [0-9]{4}",
+    "gfdl-title": r"^(?:the )?gnu free documentation license version (?P<version>[0-9.]*[0-9])(?: [0-9]+)? [a-z]+ [0-9]{4}",
+    "apache-title": r"^apache license version (?P<version>[0-9.]*[0-9]) [a-z]+ [0-9]{4}",
+    "mozilla-title": r"^mozilla public license version (?P<version>[0-9.]*[0-9])$",
+    "artistic-title": r"^the artistic license(?: (?P<version>[0-9.]*[0-9]))?$",
+    "cc0-title": r"^creative commons legal code(?: cc0 [0-9.]+ universal)?$",
     "spdx": r"spdx[ -]license[ -]identifier (?P<name>[a-z0-9.+-]+)",
     "gpl-reference": _UNDER + r"gnu (?P<kind>lesser |library |affero )?general public license(?: as published by the free software foundation(?: inc)?)?(?:(?:(?! or | and ).){0,20}? version | v)? ?(?P<version>[0-9.]*[0-9])?(?P<later>.{0,60}any later version)?",
     "gpl-later": r"either version (?P<version>[0-9.]*[0-9]).{0,40}any later version",
@@ -46,21 +53,27 @@ SENTENCES = {
     "reserved": r"all rights reserved",
 }
 #: Rules in order: the sentence identifiers that make up a licence, and its name. Identifiers that end
-#: in ? may be absent.
+#: in ? may be absent; of those before a *, any number may follow in any order.
 RULES = (
+    (("gnu-title", "gpl-reference gpl-later as-is no-liability public-domain*"), "{gpl}"),
+    (("gfdl-title", "gpl-reference gpl-later cc-reference*"), "GFDL{-version}"),
+    (("apache-title", "apache-reference as-is no-liability*"), "Apache{-version}"),
+    (("mozilla-title", "mozilla-reference mozilla-title gpl-reference gpl-later as-is no-liability reserved*"), "MPL{-version}"),
+    (("artistic-title", "as-is no-liability public-domain*"), "Artistic{-version}"),
+    (("cc0-title", "cc-reference public-domain*"), "CC0-1.0"),
     (("mit-grant", "mit-notice?", "as-is?", "no-liability?"), "MIT"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "as-is?", "no-liability?"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "as-is?", "no-liability?"), "BSD-2-Clause"),
     (("isc-grant", "as-is?", "no-liability?"), "ISC"),
     (("gpl-reference", "gpl-later"), "{gpl}"),
     (("gpl-reference",), "{gpl}"),
-    (("apache-reference",), "Apache-{version:2.0}"),
-    (("mozilla-reference",), "MPL-{version:2.0}"),
+    (("apache-reference",), "Apache{-version}"),
+    (("mozilla-reference",), "MPL{-version}"),
     (("cc-reference",), "{cc}"),
     (("mit-reference",), "MIT"),
-    (("bsd-reference",), "BSD-{clauses:3}-Clause"),
+    (("bsd-reference",), "BSD{-clauses-Clause}"),
     (("isc-reference",), "ISC"),
-    (("spdx",), "{name:unknown}"),
+    (("spdx",), "{name}"),
     (("unlicense",), "Unlicense"),
     (("public-domain",), "Public-Domain"),
 )
@@ -114,17 +127,22 @@ def _title(template: str, values: dict[str, str | None]) -> str:
         for long, short in (("attribution", "by"), ("noncommercial", "nc"), ("sharealike", "sa"), ("noderivatives", "nd"), ("noderivs", "nd"), (" ", "-")):
             terms = terms.replace(long, short)
         return "CC0-1.0" if terms in ("zero", "0") else f"CC-{terms.upper()}" + (f"-{version}" if version else "")
-    return re.sub(r"\{(\w+):([^}]*)\}", lambda m: values.get(m[1]) or m[2], template)
+    # What stands in brackets is left out if its value isn't given.
+    return re.sub(r"\{(-?)(\w+)([^}]*)\}", lambda m: f"{m[1]}{values[m[2]]}{m[3]}" if values.get(m[2]) else "", template)
 
 
-def _length(rule: tuple[str, ...], names: list[str]) -> int:
-    """How many of the names the rule takes from the start; 0 if it doesn't match."""
-    at = 0
+def _end(rule: tuple[str, ...], names: list[str], start: int) -> int:
+    """Where the names that the rule takes from `start` on end; `start` itself if it doesn't match."""
+    at = start
     for part in rule:
-        if at < len(names) and names[at] == part.rstrip("?"):
+        if part.endswith("*"):
+            allowed = part[:-1].split()
+            while at < len(names) and names[at] in allowed:
+                at += 1
+        elif at < len(names) and names[at] == part.rstrip("?"):
             at += 1
         elif not part.endswith("?"):
-            return 0
+            return start
     return at
 
 
@@ -136,17 +154,17 @@ def recognise(text: str | None) -> list[tuple[str, int, int]]:
     names, found, at = [k[0] for k in known], [], 0
     while at < len(known):
         for rule, title in RULES:
-            if taken := _length(rule, names[at:at + len(rule)]):
+            if (end := _end(rule, names, at)) > at:
                 values = dict(known[at][1])
-                if taken > 1 and names[at + 1] == "gpl-later":
+                if rule[-1] == "gpl-later":
                     values |= {"version": known[at + 1][1]["version"], "later_version": "yes"}
-                found.append((_title(title, values), known[at][2], known[at + taken - 1][3]))
+                found.append((_title(title, values), known[at][2], known[end - 1][3]))
                 break
         else:
-            taken = 1
+            end = at + 1
             if names[at] not in _SUPPORTING:
                 found.append((UNKNOWN, known[at][2], known[at][3]))
-        at += taken
+        at = end
     return found
 
 

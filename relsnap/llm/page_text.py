@@ -1,9 +1,10 @@
 """Extract the main text of web pages with rules for blocks of text, in two passes.
 
 A page is cut into blocks at its block-level tags. Blocks inside navigation, headers, footers, forms and
-the like are dropped by their tags or by what their class, id and role say, unless that names a wrapper of the article. Where the page marks its article, all
-other blocks in it are the text. Elsewhere the first pass decides on each block by its length, its share of link text and its density of stop words. Short blocks stay
-undecided, and in the second pass take the label of the nearest decided ones.
+the like are dropped by their tags or by what their class, id and role say, unless that names a wrapper of the article.
+The first pass decides on each other block by its length, its share of link text, its density of stop words and, where the
+page marks its article, by whether it lies in it. Short blocks stay undecided, and in the second pass take the label of the
+nearest decided ones. Blocks in a marked article look for them in it only.
 
 Null and empty pages, and pages without text, give an empty text. Unclosed tags are closed where their
 parent ends. The text depends on the page alone, so repeated rows give the same text.
@@ -52,7 +53,8 @@ MAX_LINK_DENSITY = 0.4
 MIN_STOP_DENSITY = 0.12
 _SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Quotes in a tag count only where a value begins. A tag without an end goes on to the end of the page.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*>", re.S)
 _NAMING = re.compile(r"(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 
 
@@ -164,46 +166,52 @@ def _stop_density(text: str) -> float:
     return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
 
 
-def main_text(html: str | None) -> str:
-    found = list(blocks(html or ""))
-    # Where the page marks its article, everything else is around it.
-    if any(article and not heading for _, _, heading, article in found):
-        return "\n".join(text for text, _, _, article in found if article)
+def _first_pass(found: list[tuple[str, float, bool, bool]], marks_article: bool) -> list[bool | None]:
+    """Whether each block is text; None where it can't be told from the block alone."""
     # Stop words tell nothing about pages in other languages; there, length and whole sentences do.
     running = " ".join(text for text, link_density, _, _ in found if len(text) >= SHORT_CHARS and link_density <= MAX_LINK_DENSITY)
     listed = _stop_density(running) >= MIN_STOP_DENSITY
     labels: list[bool | None] = []
-    for text, link_density, heading, _ in found:
-        if link_density > MAX_LINK_DENSITY:
+    for text, link_density, heading, in_article in found:
+        if marks_article and not in_article:
             labels.append(False)
+        elif link_density > MAX_LINK_DENSITY:
+            # An article may list its sources; elsewhere links are menus.
+            labels.append(None if marks_article else False)
         elif heading or len(text) < SHORT_CHARS:
             labels.append(None)
         elif len(text) >= 2 * LONG_CHARS or _stop_density(text) >= MIN_STOP_DENSITY:
             labels.append(True)
         elif listed:
-            labels.append(None if len(text) < LONG_CHARS else False)
+            labels.append(None if len(text) < LONG_CHARS or marks_article else False)
         else:
             labels.append(True if len(text) >= LONG_CHARS or text.endswith(_SENTENCE_ENDS) else None)
-    # The nearest decided block before and after each undecided one; the one after wins a tie, as
-    # headings belong to what follows.
+    return labels
+
+
+def _second_pass(labels: list[bool | None], places: list[int]) -> list[bool]:
+    """Give undecided blocks the label of the nearest decided one in the same place; without one they are text.
+
+    The one after wins a tie, as headings belong to what follows.
+    """
+    settled = []
     decided = [i for i, label in enumerate(labels) if label is not None]
-    kept, k = [], 0
-    for i, block in enumerate(found):
+    k = 0
+    for i, label in enumerate(labels):
         while k < len(decided) and decided[k] < i:
             k += 1
-        label = labels[i]
         if label is None:
-            after = decided[k] if k < len(decided) else None
-            before = decided[k - 1] if k else None
-            if after is None and before is None:
-                label = True  # a page of short texts only
-            elif before is None or after is not None and after - i <= i - before:
-                label = labels[after]
-            else:
-                label = labels[before]
-        if label:
-            kept.append(block[0])
-    return "\n".join(kept)
+            near = [j for j in (*decided[k:k + 1], *decided[max(k - 1, 0):k]) if places[j] == places[i]]
+            label = labels[min(near, key=lambda j: abs(j - i))] if near else True
+        settled.append(bool(label))
+    return settled
+
+
+def main_text(html: str | None) -> str:
+    found = list(blocks(html or ""))
+    marks_article = any(in_article and not heading for _, _, heading, in_article in found)
+    kept = _second_pass(_first_pass(found, marks_article), [marks_article and in_article for *_, in_article in found])
+    return "\n".join(text for (text, *_), keep in zip(found, kept, strict=True) if keep)
 
 
 def page_text(html: Column) -> Column:
