@@ -16,6 +16,7 @@ import math
 import random
 import re
 import string
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,19 +62,20 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) in code points; where kinds overlap, the one listed first counts."""
     if not _MARKS.search(text):
         return
-    taken: list[tuple[int, int]] = []
+    taken: list[tuple[int, int]] = []  # in order, and never overlapping, so only the neighbours need a look
     for kind, pattern in _COMPILED.items():
         for match in pattern.finditer(text):
             start, end = match.span("value")
-            if all(end <= s or start >= e for s, e in taken):
-                taken.append((start, end))
+            at = bisect(taken, (start, end))
+            if (not at or taken[at - 1][1] <= start) and (at == len(taken) or end <= taken[at][0]):
+                taken.insert(at, (start, end))
                 yield kind, start, end
 
 
 def describe(text: str, start: int, end: int, path: str | None) -> list[float]:
     """What the forest judges a candidate by."""
     value = text[start:end]
-    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in value[:256]]
+    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in value]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / max(len(kinds) - 1, 1)
     share = [value.count(c) / len(value) for c in set(value)]
     words = [w.lower() for w in _WORD.findall(value)]
