@@ -120,9 +120,10 @@ def _distance(features: Column, estimate: Column) -> Column:
     p = len(FEATURES)
     off = [features[i] - estimate[i] for i in range(p)]
     total = F.lit(0.0)
+    # The inverse covariance is symmetric, so one half of it is enough.
     for i in range(p):
-        for j in range(p):
-            total += estimate[p + i * p + j] * off[i] * off[j]
+        for j in range(i, p):
+            total += (1 if i == j else 2) * estimate[p + i * p + j] * off[i] * off[j]
     return total
 
 

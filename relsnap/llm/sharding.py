@@ -12,10 +12,10 @@ about as many slots as any other. Columns of the input that have the name of an
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from relsnap.session import cut_lineage
+from relsnap.sources.versions import newest_version, read_version, store_version
 
 #: The number of slots is fixed for the life of a store: another number would move nearly every record.
 SLOTS = 4096
@@ -66,28 +66,6 @@ def draw_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
     return drawn.select("slots", F.posexplode("placed").alias("n", "shard")).select(F.get("slots.virtual_slot", F.col("n")).alias("virtual_slot"), "shard")
 
 
-def newest_version(spark: SparkSession, store: str) -> int:
-    """0 if no map is stored yet."""
-    try:
-        return spark.read.parquet(store).agg(F.max("version")).first()[0] or 0
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-
-
-def store_map(drawn: DataFrame, store: str) -> int:
-    """Write a map as the next version and return its number. Of two editors at the same time, one fails."""
-    version = newest_version(drawn.sparkSession, store) + 1
-    drawn.coalesce(1).write.parquet(f"{store}/version={version}")
-    return version
-
-
-def read_map(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    """The given version of the map, or else the newest."""
-    return spark.read.parquet(f"{store}/version={version or newest_version(spark, store)}")
-
-
 def locate(records: DataFrame, key: str, slot_map: DataFrame) -> DataFrame:
     """Add virtual_slot and shard to records by a stored map, without moving any of them."""
     known = records.drop("virtual_slot", "shard").withColumn("virtual_slot", virtual_slot(F.col(key)))
@@ -103,8 +81,8 @@ def shard_records(records: DataFrame, key: str, size: str, shards: int, store: s
     spark = records.sparkSession
     held = cut_lineage(records.drop("virtual_slot", "shard", "place", "_part").withColumn("_part", F.spark_partition_id()))
     version = newest_version(spark, store)
-    drawn = draw_map(slot_sizes(held, key, size), shards, read_map(spark, store, version) if version else None)
-    located = locate(held, key, read_map(spark, store, store_map(drawn, store)))
+    drawn = draw_map(slot_sizes(held, key, size), shards, read_version(spark, store, version) if version else None)
+    located = locate(held, key, read_version(spark, store, store_version(drawn, store)))
     # Records are numbered within their shard and stored part: no group is larger than a part, whatever repeats.
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = located.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n")).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from relsnap.llm import sharding
 from relsnap.session import scratch_dir
+from relsnap.sources.versions import newest_version, read_version, store_version
 
 
 def _sizes(spark, weights):
@@ -41,11 +42,11 @@ def test_shards_come_out_even_and_a_map_is_edited_little(spark):
 
 def test_versions(spark):
     store = scratch_dir(spark, "test-maps")
-    assert sharding.newest_version(spark, store) == 0
+    assert newest_version(spark, store) == 0
     first, second = (sharding.draw_map(_sizes(spark, {}), n) for n in (2, 3))
-    assert [sharding.store_map(first, store), sharding.store_map(second, store)] == [1, 2]
-    assert Counter(r["shard"] for r in sharding.read_map(spark, store, 1).collect()) == {0: 2048, 1: 2048}
-    assert sharding.read_map(spark, store).where("shard = 2").count() > 1300
+    assert [store_version(first, store), store_version(second, store)] == [1, 2]
+    assert Counter(r["shard"] for r in read_version(spark, store, 1).collect()) == {0: 2048, 1: 2048}
+    assert read_version(spark, store).where("shard = 2").count() > 1300
 
 
 def test_every_record_has_a_place_of_its_own(spark):
@@ -67,5 +68,5 @@ def test_empty_table_and_later_records(spark):
     store = scratch_dir(spark, "test-maps")
     none = spark.createDataFrame([], "doc_id long, size long")
     assert sharding.shard_records(none, "doc_id", "size", 4, store).count() == 0
-    later = sharding.locate(spark.range(100).select(F.col("id").alias("doc_id")), "doc_id", sharding.read_map(spark, store))
+    later = sharding.locate(spark.range(100).select(F.col("id").alias("doc_id")), "doc_id", read_version(spark, store))
     assert later.count() == 100 and later.select("shard").distinct().count() == 4
