@@ -1,11 +1,12 @@
-"""What customers still owe: payments matched to the orders they pay for."""
+"""What customers owe: payments matched to the orders they pay for, and debts beyond the credit limit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from relsnap.functions.text import match_key
 from relsnap.operators.current import current_orders
+from relsnap.operators.periods import fold_states, state_on, timelines
 from relsnap.operators.running import sum_before
 from relsnap.plans.customers import CANCELLED, order_values
 from relsnap.plans.sales import REVENUE
@@ -35,6 +36,33 @@ def payment_allocation(order_headers: DataFrame, orderdetails: DataFrame, paymen
         "order_number", "customer_number", "order_date", "total", paid.alias("paid"), (F.col("total") - paid).cast(REVENUE).alias("open"))
 
 
+def credit_exposure_history(order_headers: DataFrame, orderdetails: DataFrame, payments: DataFrame, customer_extracts: DataFrame) -> DataFrame:
+    """The longest periods of days in which each customer owed more than the credit limit it had then.
+
+    Debt and limit only change on days with an order, a payment or a new customer record, so those days are enough: what
+    holds on one of them holds until the next.
+    """
+    states = fold_states(customer_extracts, "customer_number", "extracted_at").select("customer_number", "valid_from", "credit_limit")
+    changes = billed_orders(order_headers, orderdetails).select("customer_number", F.col("order_date").alias("day"), F.col("total").alias("amount")).unionByName(
+        payments.select("customer_number", F.col("payment_date").alias("day"), (-F.col("amount")).cast(REVENUE).alias("amount"))).unionByName(
+        states.select("customer_number", F.to_date("valid_from").alias("day"), F.lit(0).cast(REVENUE).alias("amount")))
+    days = cut_lineage(changes.groupBy("customer_number", "day").agg(F.sum("amount").cast(REVENUE).alias("amount")))
+    owed = sum_before(days, "customer_number", ["day"], F.trunc("day", "month"), "amount", "_before")
+    limit = state_on(F.col("timeline"), F.col("day"))["credit_limit"]
+    measured = owed.join(timelines(states, "customer_number", "credit_limit"), "customer_number").select(
+        "customer_number", "day", (F.col("_before") + F.col("amount") - limit).cast(REVENUE).alias("excess"))
+
+    in_order = Window.partitionBy("customer_number").orderBy("day")
+    over = measured.withColumns({"over": F.coalesce(F.col("excess") > 0, F.lit(False)), "next": F.lead("day").over(in_order)})
+    turns = over.withColumn("turn", (F.col("over") != F.lag("over", 1, False).over(in_order)).cast("int"))
+    return turns.withColumn("period", F.sum("turn").over(in_order)).where("over").groupBy("customer_number", "period").agg(
+        F.min("day").alias("from_day"), F.date_sub(F.max_by("next", "day"), 1).alias("to_day"), F.max("excess").alias("peak_excess")).drop("period")
+
+
+def credit_exposure_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_exposure_history(*(read_table(spark, folder, name) for name in ("order_headers", "orderdetails", "payments", "customer_extracts")))
+
+
 def payment_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
     return payment_allocation(*(read_table(spark, folder, name) for name in ("order_headers", "orderdetails", "payments")))
 

@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -33,3 +35,36 @@ def test_sums_of_earlier_rows(spark):
     table = spark.createDataFrame(rows, "k int, i int, v decimal(10,0)").repartition(5)
     found = sum_before(table, "k", ["i"], F.floor(F.col("i") / 40), "v", "before")
     assert sorted(map(tuple, found.select("k", "i", "v", "before").collect())) == sorted(expected)
+
+
+def _exposure(folder):
+    """Goes through every single day of every customer."""
+    con = duck(folder)
+    debts, limits = defaultdict(Decimal), defaultdict(list)
+    orders = con.execute(f"SELECT customer_number, order_date, total FROM ({receivables.PAYMENT_ALLOCATION_SQL})").fetchall()
+    for customer, day, amount in orders + con.execute("SELECT customer_number, payment_date, -amount FROM payments").fetchall():
+        debts[customer, day] += amount
+    for customer, at, limit in con.execute("SELECT DISTINCT customer_number, extracted_at, credit_limit FROM customer_extracts ORDER BY 2").fetchall():
+        limits[customer].append((at.date(), limit))
+    last = max([d for _, d in debts] + [d for states in limits.values() for d, _ in states]) + timedelta(1)
+    found = []
+    for customer in {c for c, _ in debts} & limits.keys():
+        day, debt, start, peak = min(d for c, d in debts if c == customer), Decimal(0), None, None
+        while day <= last:
+            debt += debts.get((customer, day), 0)
+            limit = ([limit for at, limit in limits[customer] if at <= day] or [limits[customer][0][1]])[-1]
+            if limit is not None and debt > limit:
+                start, peak = start or day, max(peak or debt - limit, debt - limit)
+            elif start:
+                found.append((customer, start, day - timedelta(1), peak))
+                start = peak = None
+            day += timedelta(1)
+        if start:
+            found.append((customer, start, None, peak))
+    return Counter(found)
+
+
+def test_exposure_equals_going_through_every_day(spark):
+    folder = sf_dir("odd")
+    found = Counter(map(tuple, receivables.credit_exposure_history_job(spark, folder).collect()))
+    assert found == _exposure(folder) and len(found) > 50
