@@ -1,31 +1,29 @@
 """Reporting trees: placing every node under its top, and rolling values up.
 
 A parent-pointer table (node, parent) is walked with pointer doubling: in
-round k every node learns its 2^k-th ancestor from a self-join, so
-log2(n) + 1 rounds settle every chain whatever its length.  Each round is
-one shuffle join over the node table, and its result is checkpointed to the
-shared checkpoint folder so the plan does not grow with the rounds.
+round k every node learns its 2^k-th ancestor from a self-join, so the rounds
+grow with the logarithm of the longest chain.  Each round is one shuffle join
+over the node table, and its result is stored in the shared scratch folder so
+the plan does not grow with the rounds.
 
 Chains that never end run into a cycle.  After enough rounds a node's
 ancestor pointer lies on the cycle its chain enters; the cycle nodes are
 exactly those pointers, and the smallest node seen on a cycle's walk names
 it.  For roll-ups every cycle is merged into one node, which turns the graph
-into a forest; values are then added bottom-up one depth level at a time.
+into a forest; values are then added up along the same doubling pointers.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relsnap.session import cut_lineage
+from relsnap.session import stored_step
 
 
-def _rounds(nodes: DataFrame) -> int:
-    n = nodes.count()
-    return max(1, math.ceil(math.log2(max(n, 2)))) + 1
+def _walking(state: DataFrame) -> int:
+    """How many nodes have not reached a root yet."""
+    return state.where(~F.col("ends")).select("node").distinct().count()
 
 
 def pointer_jump(nodes: DataFrame) -> DataFrame:
@@ -36,27 +34,27 @@ def pointer_jump(nodes: DataFrame) -> DataFrame:
     path_min (smallest node on the walked path) and ends (the chain reaches
     a root, i.e. a node whose parent is NULL).
     """
-    rounds = _rounds(nodes)
-    state = nodes.select(
+    state = stored_step(nodes.select(
         "node", "parent",
         F.coalesce("parent", "node").alias("anchor"),
         F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
         F.col("node").alias("path_min"),
-    )
-    state = cut_lineage(state)
-    for _ in range(rounds):
+        F.col("parent").isNull().alias("ends"),
+    ))
+    steps, before, walking = 1, None, _walking(state)
+    # Once a round ends no further chain, the rest run into cycles; no tail and cycle is longer than their nodes are many.
+    while walking and (walking != before or steps < walking):
         hop = state.select(F.col("node").alias("_n"), F.col("anchor").alias("_a"),
-                           F.col("dist").alias("_d"), F.col("path_min").alias("_m"))
-        state = state.join(hop, state["anchor"] == hop["_n"], "left").select(
+                           F.col("dist").alias("_d"), F.col("path_min").alias("_m"), F.col("ends").alias("_e"))
+        state = stored_step(state.join(hop, state["anchor"] == hop["_n"], "left").select(
             "node", "parent",
             F.coalesce("_a", "anchor").alias("anchor"),
             (F.col("dist") + F.coalesce("_d", F.lit(0))).alias("dist"),
             F.least("path_min", "_m").alias("path_min"),
-        )
-        state = cut_lineage(state)
-    roots = nodes.where(F.col("parent").isNull()).select(F.col("node").alias("_root"))
-    return state.join(roots, state["anchor"] == roots["_root"], "left").select(
-        "node", "parent", "anchor", "dist", "path_min", F.col("_root").isNotNull().alias("ends"))
+            F.coalesce("_e", F.lit(False)).alias("ends"),
+        ))
+        steps, before, walking = 2 * steps, walking, _walking(state)
+    return state
 
 
 def parent_table(df: DataFrame, node: str, parent: str) -> DataFrame:
@@ -101,29 +99,25 @@ def subtree_totals(df: DataFrame, node: str, parent: str, values: DataFrame, val
     cycle_id = (walked.join(cyc, walked["node"] == cyc["_c"])
                 .select(F.col("node").alias("_cn"), F.col("path_min").alias("_cid")))
     own = values.select(F.col(node).alias("_vn"), F.col(value).alias("_own"))
-    base = (pt.join(cycle_id, pt["node"] == cycle_id["_cn"], "left")
-            .join(own, pt["node"] == own["_vn"], "left")
-            .select("node", "parent", F.col("_cid").alias("cid"),
-                    F.coalesce("_own", F.lit(0)).alias("own")))
+    base = stored_step(pt.join(cycle_id, pt["node"] == cycle_id["_cn"], "left")
+                       .join(own, pt["node"] == own["_vn"], "left")
+                       .select("node", "parent", F.col("_cid").alias("cid"),
+                               F.coalesce("_own", F.lit(0)).alias("own")))
     # Merge each cycle into one node named by its smallest member.
     super_of = base.select(F.col("node").alias("_sn"), F.coalesce("cid", "node").alias("super"))
     merged = (base.join(super_of, base["parent"] == super_of["_sn"], "left")
               .select(F.coalesce("cid", "node").alias("node"),
                       F.when(F.col("cid").isNull(), F.col("super")).alias("parent"),
                       "own"))
-    forest = merged.groupBy("node").agg(
-        F.max("parent").alias("parent"), F.sum("own").alias("own"), F.count(F.lit(1)).alias("members"))
-    forest = cut_lineage(forest)
-    depth = pointer_jump(forest.select("node", "parent")).select(
-        F.col("node").alias("_dn"), F.col("dist").alias("level"))
-    acc = cut_lineage(forest.join(depth, forest["node"] == depth["_dn"]).select(
-        "node", "parent", "level", F.col("own").alias("total"), F.col("members").alias("size")))
-    top_level = acc.agg(F.max("level")).collect()[0][0] or 0
-    for level in range(int(top_level), 0, -1):
-        up = (acc.where(F.col("level") == level).groupBy(F.col("parent").alias("_up"))
-              .agg(F.sum("total").alias("_t"), F.sum("size").alias("_s")))
-        acc = cut_lineage(acc.join(up, acc["node"] == up["_up"], "left").select(
-            "node", "parent", "level",
+    # After k rounds a node's total holds all below it within 2^k - 1 levels, and ``up`` is its 2^k-th ancestor.
+    acc = stored_step(merged.groupBy("node").agg(
+        F.max("parent").alias("up"), F.sum("own").alias("total"), F.count(F.lit(1)).alias("size")))
+    while not acc.where(F.col("up").isNotNull()).isEmpty():
+        below = (acc.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("_b"))
+                 .agg(F.sum("total").alias("_t"), F.sum("size").alias("_s")))
+        above = acc.select(F.col("node").alias("_a"), F.col("up").alias("_up"))
+        acc = stored_step(acc.join(below, acc["node"] == below["_b"], "left").join(above, acc["up"] == above["_a"], "left").select(
+            "node", F.col("_up").alias("up"),
             (F.col("total") + F.coalesce("_t", F.lit(0))).alias("total"),
             (F.col("size") + F.coalesce("_s", F.lit(0))).alias("size")))
     totals = acc.select(F.col("node").alias("_an"), "total", "size")

@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from conftest import sf_dir
+from relsnap.operators import hierarchy
 from relsnap.operators.hierarchy import place_in_tree, subtree_totals
 from relsnap.plans import people
+from relsnap.session import stored_step
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -79,6 +81,18 @@ def test_tree_placement_and_rollup_match_brute_force(spark, case):
     assert tot == subtree(parents, own)
 
 
+def test_totals_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    # A made-up chain of 600 employees, each reporting to the one before.
+    parents = {e: e - 1 if e else None for e in range(600)}
+    df = spark.createDataFrame(list(parents.items()), "employee_number bigint, reports_to bigint")
+    vals = spark.createDataFrame([(e, 1) for e in parents], "employee_number bigint, revenue bigint")
+    rounds = []
+    monkeypatch.setattr(hierarchy, "stored_step", lambda step: rounds.append(1) or stored_step(step))
+    got = {r.employee_number: (r.subtree, r.team_size) for r in subtree_totals(df, "employee_number", "reports_to", vals, "revenue").collect()}
+    assert got == {e: (600 - e, 599 - e) for e in parents}
+    assert len(rounds) <= 26
+
+
 def test_manager_rollup_job_runs(spark):
     out = people.manager_rollup_sales_job(spark, sf_dir("sf0.01"))
     n_emp = duckdb.sql(
