@@ -1,15 +1,14 @@
 """Order extracts as a stream: per-day order counts, and the current-orders table.
 
 Daily counts.  Extract rows arrive in extraction order, with repeats and
-late versions of old orders.  A stateful operator keyed by order_number
-(``applyInPandasWithState``) keeps each order's current version in the
-state store and emits signed corrections: when a newer version arrives it
-retracts the old version's contribution (-1 on its date) and adds the new
-one (+1).  Copies and older versions change nothing.  No watermark is used,
-so however late a version arrives it still counts; the state holds one small
-row per order, partitioned by key across the cluster.  The corrections go to
-a file sink, whose commit log with the checkpoint makes the output exactly
-once across restarts; the per-day result is a sum over the corrections.
+late versions of old orders.  A streaming aggregation by order_number keeps
+each order's current version in the state store and puts out the orders that a
+micro-batch touched.  Copies and older versions change nothing.  No watermark
+is used, so however late a version arrives it still counts; the state holds
+one small row per order, partitioned by key across the cluster.  Every
+micro-batch writes its orders to a folder of its own, so one replayed after a
+failure replaces its files; the per-day result counts each order once, in its
+newest version.
 
 Current orders.  ``merge_batch`` folds a batch of extracts into a stored
 table keeping the newest version per order.  The stored table is
@@ -19,68 +18,44 @@ are rewritten; rerunning a batch rewrites the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relsnap.functions.text import match_key
 from relsnap.operators.current import latest_per_key
 from relsnap.session import cut_lineage
 from relsnap.sources.files import publish
 
-DELTA_SCHEMA = "order_date date, d_orders long, d_shipped long, d_open long"
-STATE_SCHEMA = "extracted_at timestamp_ntz, order_date date, shipped long, open long"
-
-
-def _order_corrections(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Corrections for one order: retract the old current version, add the new one."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    newest = frame.loc[frame["extracted_at"].idxmax()]
-    if state.exists:
-        old_at, old_date, old_shipped, old_open = state.get
-        if not (newest["extracted_at"] > old_at):
-            return
-        rows = [(old_date, -1, -old_shipped, -old_open)]
-    else:
-        rows = []
-    shipped, is_open = int(newest["is_shipped"]), int(newest["is_open"])
-    rows.append((newest["order_date"], 1, shipped, is_open))
-    state.update((newest["extracted_at"], newest["order_date"], shipped, is_open))
-    yield pd.DataFrame(rows, columns=["order_date", "d_orders", "d_shipped", "d_open"])
+VERSION_SCHEMA = "order_number long, current struct<extracted_at: timestamp_ntz, order_date: date, shipped: boolean, open: boolean>"
 
 
-def order_corrections(stream: DataFrame) -> DataFrame:
-    """The stateful step: a stream of signed per-date corrections."""
-    prepared = stream.select(
-        "order_number", "extracted_at", "order_date",
-        (match_key("status") == "shipped").alias("is_shipped"),
-        F.col("shipped_date").isNull().alias("is_open"))
-    return prepared.groupBy("order_number").applyInPandasWithState(
-        _order_corrections, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def current_versions(orders: DataFrame) -> DataFrame:
+    """Each order's newest version, as far as the daily counts need it; on a stream, the stateful step."""
+    version = F.struct(
+        "extracted_at", "order_date",
+        F.coalesce(match_key("status") == "shipped", F.lit(False)).alias("shipped"),
+        F.col("shipped_date").isNull().alias("open"))
+    return orders.groupBy("order_number").agg(F.max(version).alias("current"))
 
 
 def start_daily_orders(spark: SparkSession, landing: str, schema: T.StructType, out: str,
                        checkpoint: str) -> StreamingQuery:
     source = spark.readStream.schema(schema).parquet(landing)
-    return (order_corrections(source).writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", out).option("checkpointLocation", checkpoint)
+    return (current_versions(source).writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: publish(batch, f"{out}/batch_id={batch_id}"))
+            .option("checkpointLocation", checkpoint)
             .start())
 
 
 def daily_orders(spark: SparkSession, out: str) -> DataFrame:
-    """Per order date: current orders, those shipped, those open; from the corrections."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(out)
-    per_day = deltas.groupBy("order_date").agg(
-        F.sum("d_orders").alias("orders"), F.sum("d_shipped").alias("shipped"),
-        F.sum("d_open").alias("open"))
-    return per_day.where(F.col("orders") > 0)
+    """Per order date: current orders, those shipped, those open."""
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(out)
+    newest = versions.groupBy("order_number").agg(F.max("current").alias("current")).select("current.*")
+    return newest.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("shipped").alias("shipped"), F.count_if("open").alias("open"))
 
 
 # ---------------------------------------------------------------------------
