@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from relsnap.plans.dumps import bad_tuples
+from relsnap.session import cut_lineage
 from relsnap.sources import dump
 from relsnap.sources.files import publish
 
@@ -34,12 +35,14 @@ VALUES_COLUMNS = ["dump_file", "line_no", "table_name", "column_no", "column_nam
 def ingest_batch(batch: DataFrame, out: str) -> None:
     """Parse one micro-batch of whole dump files and replace their output partitions."""
     lines = batch.select("dump_file", "line_no", "raw")
-    stmt_lines = dump.statement_lines(lines)
-    values = dump.ingest_values(dump.parse_tuples(stmt_lines))
+    # Both outputs and the table definitions read the scanned statements, so they are stored once.
+    stmt_lines = cut_lineage(dump.statement_lines(lines))
+    schema = dump.declared_schema(stmt_lines)
+    values = dump.ingest_values(dump.parse_tuples(stmt_lines, schema))
     publish(values, f"{out}/values", ["dump_file"], mode="overwrite", dynamic=True)
     # A row without a reason for each file replaces what an earlier version of it had here, also if no tuple is bad now.
     files = lines.select("dump_file").distinct()
-    publish(bad_tuples(stmt_lines).unionByName(files, allowMissingColumns=True), f"{out}/quarantine", ["dump_file"], mode="overwrite", dynamic=True)
+    publish(bad_tuples(stmt_lines, schema).unionByName(files, allowMissingColumns=True), f"{out}/quarantine", ["dump_file"], mode="overwrite", dynamic=True)
 
 
 def start_dump_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> StreamingQuery:
