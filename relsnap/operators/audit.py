@@ -4,9 +4,10 @@ Spark's parquet tables accept NULL in a required column and enforce no key,
 reference, width or character-set rule, so each rule becomes a job that
 returns its violations.  The column-level rules (required, width, range,
 character set) are evaluated together in one ungrouped aggregation per table,
-so a table is scanned once however many rules apply.  Key and reference
-audits group or anti-join on collation keys after pre-aggregating the child
-side, so a hot key is combined on every partition before it is shuffled.
+so a table is scanned once however many rules apply.  Reference audits
+anti-join on collation keys after pre-aggregating the child side, so a hot key
+is combined on every partition before it is shuffled.  Audits of keys and
+repeated rows, where most groups are single rows, spread the rows first.
 """
 
 from __future__ import annotations
@@ -92,6 +93,22 @@ def rule_counts(df: DataFrame, table_name: str, rules) -> DataFrame:
     return wide.select(stacked).select(F.lit(table_name).alias("table_name"), "s.*")
 
 
+# Rows that one task groups when almost every row is a group of its own.
+ROWS_PER_TASK = 250_000
+
+
+def count_groups(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """``_n``, the rows of each combination of the keys, where most combinations are rare.
+
+    Grouping before the shuffle would hold nearly every row of a file's part in
+    memory, and well-compressed files have very many.  So rows are dealt out by
+    their keys first, to as many tasks as their number asks for.
+    """
+    keyed = df.select(*keys)
+    return (keyed.repartition(1 + df.count() // ROWS_PER_TASK, *keyed.columns)
+            .groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n")))
+
+
 # ---------------------------------------------------------------------------
 # Column-level audits
 
@@ -301,11 +318,11 @@ def line_numbering(lines: DataFrame, group: str = "order_number",
     non-null line numbers, max_number = the greatest, repeated_numbers =
     numbers on more than one row, missing_numbers = numbers of 1..max_number
     that never occur, below_one = rows numbered below 1, null_numbers = rows
-    with no number.  Rows are first counted per (group, number), a hash
-    aggregate that combines a hot group on every partition, so the second
-    step sees one row per distinct number.
+    with no number.  Rows are first counted per (group, number), which spreads
+    a hot group over many tasks, so the second step sees one row per distinct
+    number.
     """
-    per_number = lines.groupBy(group, number).agg(F.count(F.lit(1)).alias("_n"))
+    per_number = count_groups(lines, group, number)
     in_range = F.col(number) >= 1
     per_group = per_number.groupBy(group).agg(
         F.sum("_n").cast("bigint").alias("lines"),

@@ -105,3 +105,12 @@ def test_composite_key_with_a_null_part(spark):
         [(1, "a"), (1, "A "), (1, None), (None, "b"), (2, "b")], "n bigint, code string")
     r = audit.audit_primary_key(df, "t", ("n", "code")).collect()[0]
     assert (r.rows, r.null_keys, r.repeated_keys, r.excess_rows) == (5, 2, 1, 1)
+
+
+def test_rare_groups_are_spread_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 100)
+    lines = spark.range(0, 1000, 1, 1).select((F.col("id") % 500).alias("order_number"), (F.col("id") % 5 + 1).alias("order_line_number"))
+    counted = audit.count_groups(lines, "order_number", "order_line_number")
+    assert counted.rdd.getNumPartitions() == 11
+    assert {r["_n"] for r in counted.collect()} == {2} and counted.count() == 500
+    assert audit.line_numbering(lines).where("lines = 2 and repeated_numbers = 1").count() == 500
