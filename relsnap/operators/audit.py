@@ -155,7 +155,7 @@ def audit_primary_key(df: DataFrame, table_name: str, key: tuple[str, ...]) -> D
     first of those keys).  Exact repeated rows count as repeats.
     """
     parts = [_key_expr(df, k).alias(f"_k{i}") for i, k in enumerate(key)]
-    per_key = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = count_groups(df, *parts)
     any_null = reduce(lambda a, b: a | b, [F.col(f"_k{i}").isNull() for i in range(len(key))])
     return per_key.agg(
         F.sum("_n").alias("rows"),
@@ -252,7 +252,7 @@ def full_constraint_audit(tables: dict[str, DataFrame], specs=SOURCE_TABLES) ->
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """rows, distinct_rows and repeated_rows, rows alike in every column (NULL = NULL)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = count_groups(df, *df.columns)
     return per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -274,7 +274,7 @@ def conflicting_records(df: DataFrame, key: str) -> DataFrame:
     distinct aggregation per column.
     """
     others = sorted(c for c in df.columns if c != key)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = count_groups(df, *df.columns)
     aggs = [F.count(F.lit(1)).alias("versions"), F.sum("_n").cast("bigint").alias("rows")]
     for i, c in enumerate(others):
         aggs += [F.min(c).alias(f"_mn{i}"), F.max(c).alias(f"_mx{i}"), F.count(c).alias(f"_c{i}")]

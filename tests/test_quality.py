@@ -113,4 +113,5 @@ def test_rare_groups_are_spread_by_the_number_of_rows(spark, monkeypatch):
     counted = audit.count_groups(lines, "order_number", "order_line_number")
     assert counted.rdd.getNumPartitions() == 11
     assert {r["_n"] for r in counted.collect()} == {2} and counted.count() == 500
+    assert audit.duplicate_rows(lines, "lines").first()[1:] == (1000, 500, 500)
     assert audit.line_numbering(lines).where("lines = 2 and repeated_numbers = 1").count() == 500
