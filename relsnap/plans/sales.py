@@ -7,10 +7,12 @@ lines and revenue; anything unmatched gets NULL attributes.
 
 Plan shape: orders are first reduced to their current version and enriched
 with customer attributes (orders and customers are shuffled on
-customer_number), then the order lines are joined once on order_number.  The
-largest table is therefore shuffled a single time.  Products are a small
-catalogue; adaptive execution broadcasts them when their measured size is
-under the broadcast threshold and falls back to a shuffle join otherwise.
+customer_number).  The order lines take their product first and their order
+last.  Products are a small catalogue; they are broadcast when their size is
+under the broadcast threshold.  Otherwise the lines are shuffled to them, still
+without the wide attributes of their orders, and pass by without being sorted.
+Either way the lines of an order end up side by side, which keeps the stored
+model and later shuffles small.
 A product or customer that holds a large share of the lines is split by the
 adaptive skew-join handling instead of landing in one task.
 """
@@ -28,6 +30,9 @@ from relsnap.sources.tables import read_table
 
 REVENUE = "decimal(38,2)"
 
+#: Larger catalogues are joined through hash tables of their parts, so that the lines of a product that sells very often needn't be sorted.
+SMALL_CATALOGUE = 100_000
+
 FACT_COLUMNS = [
     "order_number", "order_line_number", "product_code", "quantity_ordered", "price_each",
     "amount", "order_date", "order_year", "status", "customer_number", "customer_name",
@@ -76,13 +81,13 @@ def build_sales_fact(orderdetails: DataFrame, order_headers: DataFrame, customer
         .join(customer_attributes(customers), "customer_number", "left")
         .withColumn("_order_found", F.lit(True))
     )
-    lines = orderdetails.select(
-        "order_number", "order_line_number", "product_code", "quantity_ordered", "price_each",
-        match_key("product_code").alias("_pkey"),
-    )
+    lines = orderdetails.select("order_number", "order_line_number", "product_code", "quantity_ordered", "price_each")
+    catalogue = product_attributes(products)
+    if products.count() > SMALL_CATALOGUE:
+        catalogue = catalogue.hint("shuffle_hash")
     fact = (
-        lines.join(orders, "order_number", "left")
-        .join(product_attributes(products), "_pkey", "left")
+        lines.join(catalogue, match_key(lines["product_code"]) == catalogue["_pkey"], "left")
+        .join(orders, "order_number", "left")
         .withColumn("amount", line_amount())
         .withColumn("order_year", F.year("order_date"))
     )
@@ -199,32 +204,27 @@ def revenue_rollup_line_country(fact: DataFrame) -> DataFrame:
 
     One hash-aggregate pass over the model sums revenue and lines per
     (line key, line spelling, country key, country spelling); everything
-    else runs on that small result: the grouping-sets aggregation for cells,
-    per-line subtotals and the total, and the labels (smallest spelling per
-    key over the whole model), attached by null-safe key joins.
+    else runs on that small result: the labels (smallest spelling per key over
+    the whole model) and the grouping sets for cells, per-line subtotals and
+    the total.  The labels come from windows, as a minimum grouped by key alone
+    would be merged with the first pass and sort all lines.
     """
     cells = fact.groupBy(
         match_key("product_line").alias("line_key"), rtrim_spaces("product_line").alias("_ls"),
         match_key("country").alias("country_key"), rtrim_spaces("country").alias("_cs"),
     ).agg(F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("_n"))
-    agg = cells.groupingSets(
-        [["line_key", "country_key"], ["line_key"], []],
-        "line_key", "country_key",
-    ).agg(
+    named = cells.withColumns({
+        "product_line": F.min("_ls").over(Window.partitionBy("line_key")),
+        "country": F.min("_cs").over(Window.partitionBy("country_key")),
+    })
+    agg = named.groupingSets([["product_line", "country"], ["product_line"], []], "product_line", "country").agg(
         F.grouping_id().alias("_g"),
         F.sum("_rev").cast(REVENUE).alias("revenue"),
         F.sum("_n").cast("bigint").alias("lines"),
     )
-    lines_l = cells.groupBy(F.col("line_key").alias("_lk")).agg(F.min("_ls").alias("product_line"))
-    countries_l = cells.groupBy(F.col("country_key").alias("_ck")).agg(F.min("_cs").alias("country"))
-    out = (
-        agg.join(lines_l, agg["line_key"].eqNullSafe(lines_l["_lk"]) & (agg["_g"] <= 1), "left")
-        .join(countries_l, agg["country_key"].eqNullSafe(countries_l["_ck"]) & (agg["_g"] == 0),
-              "left")
-    )
     level = (F.when(F.col("_g") == 0, "line_country").when(F.col("_g") == 1, "line")
              .otherwise("total"))
-    return out.select(level.alias("level"), "product_line", "country", "revenue", "lines")
+    return agg.select(level.alias("level"), "product_line", "country", "revenue", "lines")
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:

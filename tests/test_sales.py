@@ -74,3 +74,22 @@ def test_equal_revenue_lines_share_a_rank(spark):
     out = {r.product_line: (r.revenue_rank, r.order_count)
            for r in sales.sales_by_product_line(fact).collect()}
     assert out == {"X": (1, 1), "Y": (1, 2), "Z": (3, 1)}
+
+
+def test_rollup_reads_the_model_once(spark):
+    """Labels come from the summed-up cells, not from another pass that sorts all lines."""
+    fact = spark.createDataFrame([("X ", "Norway", 1), ("x", None, 2), (None, "norway", 4)], "product_line string, country string, amount int").withColumn(
+        "amount", F.col("amount").cast("decimal(38,2)"))
+    rollup = sales.revenue_rollup_line_country(fact)
+    assert rollup._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert {tuple(r) for r in rollup.collect()} == {
+        ("line_country", "X", "Norway", 1, 1), ("line_country", "X", None, 2, 1), ("line_country", None, "Norway", 4, 1),
+        ("line", "X", None, 3, 2), ("line", None, None, 4, 1), ("total", None, None, 7, 3)}
+
+
+def test_a_large_catalogue_gives_the_same_model(spark, monkeypatch):
+    folder = sf_dir("odd")
+    monkeypatch.setattr(sales, "SMALL_CATALOGUE", 0)
+    fact = sales.sales_fact_job(spark, folder)
+    assert "ShuffledHashJoin" in fact._jdf.queryExecution().executedPlan().toString()
+    assert_same(fact, duck(folder), sales.SALES_FACT_COLUMNS_SQL)
