@@ -49,3 +49,22 @@ def test_a_year_left_empty_is_reported(spark):
     changed = model.refresh_model(later, details, first.unionByName(later), customers, products, path)
     report = {r["order_year"]: (r["lines"], r["revenue"], r["changed"]) for r in model.refresh_report(spark, path, changed).collect()}
     assert report == {2021: (1, 6, False), 2022: (0, None, True), 2023: (1, 4, True)}
+
+
+def test_few_rows_of_other_orders_are_marked(spark):
+    """Only marked rows are shuffled by a refresh."""
+    orders = spark.range(0, 100_000, 20).select(F.col("id").alias("order_number"))
+    rows = model._mark(orders)(spark.range(100_000).select(F.col("id").alias("order_number"), F.lit("x").alias("other")))
+    assert rows.columns == ["order_number", "other", "_marked"]
+    found = {r[0]: r[1] for r in rows.groupBy(F.col("order_number") % 20 == 0).agg(F.count_if("_marked")).collect()}
+    assert found[True] == 5000 and found[False] < 10_000
+    assert rows.count() == 100_000
+
+
+def test_values_that_change_places_count_as_a_change(spark):
+    """The name of the customer was stored as its country before."""
+    def lines(name, country):
+        return spark.createDataFrame([(1, name, country, 2021)], "order_number long, customer_name string, country string, order_year int")
+
+    before, after = (model._by_year(model._by_order(rows, rows.columns)) for rows in (lines(None, "Norway"), lines("Norway", None)))
+    assert before.keys() == after.keys() == {2021} and before != after
