@@ -89,9 +89,10 @@ def count_shingles(docs: DataFrame, words: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pd.DataFrame({"counter": used.astype(np.int32), "n": total[used]})
 
-    found = docs.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    # As columns: rows would take many times their memory on the driver.
+    found = docs.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(1 << COUNTER_BITS, np.int64)
-    totals[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    totals[found["counter"].to_numpy()] = found["n"].to_numpy()
     return totals
 
 
@@ -125,12 +126,16 @@ def _few_apart(apart: Column, total: Column, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * total
 
 
+def _stored_ids(wanted: DataFrame) -> DataFrame:
+    """Ids to pick texts by, stored. If they are few, joins leave the texts where they are."""
+    wanted = cut_lineage(wanted)
+    return F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Of the pairs (a, b) of set numbers, those whose whole sets reach the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "doc_id", "set_id"), "id")
-    wanted = cut_lineage(wanted)
-    chosen = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(_stored_ids(wanted), "doc_id")
 
     @F.pandas_udf(ArrayType(LongType()))
     def whole_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -275,9 +280,9 @@ def keep_first(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
 
     Repeated rows of the document that stays are kept once. Rows without an id or without words are all kept.
     """
-    linked = link_documents(docs, percent, words)
-    copies = linked.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = linked.where("size > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    rest = docs.join(copies, "doc_id", "left_anti")
-    repeats = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(repeats)
+    linked = link_documents(docs, percent, words).where("doc_id is not null")
+    marked = _stored_ids(linked.groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), (F.count_if(F.col("size") > 0) > 1).alias("repeated")).where("copy or repeated"))
+    rest = docs.join(marked, "doc_id", "left_anti")
+    repeats = docs.join(marked.where("not copy"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rest.unionByName(repeats)

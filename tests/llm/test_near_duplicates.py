@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from relsnap.llm import near_duplicates
 from relsnap.llm.words import shingle_set
@@ -60,5 +61,23 @@ def test_keep_first_leaves_one_row_of_each_family(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [5, 7, 8, 10]
 
 
+def test_few_copies_are_dropped_without_moving_the_texts(documents):
+    plan = near_duplicates.keep_first(documents(_family_texts()))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_counts_take_little_memory_on_the_driver(documents):
+    # Made-up texts without a common word, so that they use most of the counters.
+    docs = documents([" ".join(f"w{i}-{k}" for k in range(10_000)) for i in range(40)])
+    tracemalloc.start()
+    try:
+        counts = near_duplicates.count_shingles(docs, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.sum() == 40 * 9_998
+    assert peak < 20_000_000
+
+
 def test_empty_table(documents):
     assert near_duplicates.link_documents(documents([])).count() == 0
